@@ -133,7 +133,12 @@ def station_handover_check(spark: SparkSession, root: str) -> DataFrame:
 
 def grid(job: Job, variables=wx.STATION_VARS, windows=wx.BANK_WINDOWS, lags=None,
          keep_undefined: bool = False) -> DataFrame:
-    q = quotes(job).dropDuplicates().filter(F.year("anchor_d") > GRID_AFTER_YEAR)
+    """The window-and-lag grid over quotes after the cut-off year.
+
+    Rows are ordered by dekad within a series, so a dekad holding two
+    different quotes has no defined place and fails validation.
+    """
+    q = dekad_series(quotes(job).filter(F.year("anchor_d") > GRID_AFTER_YEAR))
     bank = wx.dekad_weather_bank(rollup(job), windows, variables)
     kwargs = {} if lags is None else {"lags": lags}
     return window_lag_grid(q, bank, TWO_STATION_MONTHS, keep_undefined=keep_undefined, **kwargs)
