@@ -34,6 +34,51 @@ def split_station_dates(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.filter(F.col("d").isNotNull()), parsed.filter(F.col("d").isNull()).drop("d")
 
 
+DAY_FIELDS = ("obs_date", "region", "d", *STATION_VARS)
+
+
+def dekad_day_sets(valid: DataFrame) -> DataFrame:
+    """Per station and dekad, the set of its distinct daily rows.
+
+    One shuffle: ``collect_set`` combines map-side, removes repeated rows on
+    the way, and holds at most a few rows per day, so a dekad's set stays
+    small however many copies of a day arrive.
+    """
+    return valid.groupBy(
+        "station", cal.dekad_label("d").alias("dekad_label"), cal.anchor_date("d").alias("anchor_d")
+    ).agg(F.collect_set(F.struct(*[F.col(c) for c in DAY_FIELDS])).alias("days"))
+
+
+def rollup_day_sets(sets: DataFrame) -> DataFrame:
+    """Dekad values from each station-dekad's set of distinct daily rows.
+
+    Means and sums skip null days; sums of a dekad with no value are 0.
+    ``region`` is the station's region on its earliest day, found by a window
+    over the station's dekads.
+    """
+    days = F.col("days")
+
+    def present(v):
+        return F.filter(days, lambda x: x[v].isNotNull())
+
+    def total(v):
+        return F.aggregate(present(v), F.lit(0.0), lambda acc, x: acc + x[v])
+
+    values = [
+        F.when(F.size(present(v)) > 0, total(v) / F.size(present(v))).alias(v) for v in DEKAD_MEAN_VARS
+    ] + [total(v).alias(v) for v in DEKAD_SUM_VARS]
+    first_day = F.array_min(F.transform(days, lambda x: F.struct(x["d"].alias("d"), x["region"].alias("r"))))
+    per_dekad = sets.select(
+        "station", "dekad_label", "anchor_d", *values,
+        F.size(F.array_distinct(F.transform(days, lambda x: x["d"]))).cast("bigint").alias("n_days"),
+        first_day.alias("_first"),
+    )
+    region = F.min("_first").over(Window.partitionBy("station"))["r"]
+    return per_dekad.select(
+        region.alias("region"), "station", "dekad_label", "anchor_d", *STATION_VARS, "n_days"
+    )
+
+
 def station_dekad_rollup(valid: DataFrame) -> DataFrame:
     """Daily station weather to one row per station and dekad.
 
@@ -42,21 +87,7 @@ def station_dekad_rollup(valid: DataFrame) -> DataFrame:
     are sums (0 when none). Partial dekads are kept. ``region`` is the
     station's region on its earliest valid date.
     """
-    rows = valid.dropDuplicates()
-    aggs = [F.avg(v).alias(v) for v in DEKAD_MEAN_VARS]
-    aggs += [F.coalesce(F.sum(v), F.lit(0.0)).alias(v) for v in DEKAD_SUM_VARS]
-    rollup = (
-        rows.withColumn("dekad_label", cal.dekad_label("d"))
-        .withColumn("anchor_d", cal.anchor_date("d"))
-        .groupBy("station", "dekad_label", "anchor_d")
-        .agg(*aggs, F.countDistinct("d").alias("n_days"))
-    )
-    region = rows.groupBy("station").agg(
-        F.min_by("region", F.struct("d", "region")).alias("region")
-    )
-    return rollup.join(region, "station").select(
-        "region", "station", "dekad_label", "anchor_d", *STATION_VARS, "n_days"
-    )
+    return rollup_day_sets(dekad_day_sets(valid))
 
 
 def dekad_weather_bank(
