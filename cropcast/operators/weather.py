@@ -297,3 +297,17 @@ def dekad_calendar(dates: DataFrame) -> DataFrame:
         cal.dekad_ordinal(d).alias("dekad_ordinal"),
         cal.season_of_month(F.month(d)).alias("season"),
     )
+
+
+def stamp_station_metadata(df: DataFrame, file_col: str = "source_file",
+                           cols: Sequence[str] = ("region", "station")) -> DataFrame:
+    """Stamp each file's region and station, taken from its earliest day, on all its rows.
+
+    For weather exported as one file per station: the per-file values come
+    from one small aggregate joined back on the file name. A file lacking
+    either column is left unstamped.
+    """
+    if any(c not in df.columns for c in cols):
+        return df
+    first = df.groupBy(file_col).agg(*[F.min_by(c, F.struct("d", c)).alias(c) for c in cols])
+    return df.drop(*cols).join(first, file_col, "left")

@@ -55,3 +55,19 @@ def test_two_row_header_cross_tab(spark, scratch):
         ("강원도", 2023, "고랭지배추"): 1000.0, ("강원도", 2023, "노지봄배추"): 0.0,
         ("강원도", 2024, "고랭지배추"): 0.0,
     }
+
+
+def test_station_files_are_stamped_from_their_first_day(spark, scratch):
+    from cropcast.operators.weather import stamp_station_metadata
+
+    # Made-up station exports: one per station, the second in the Korean code page.
+    a = "obs_date,region,station,temp_avg\n20240102,해남군,해남,1.0\n20240101,해남군,해남,2.0\n"
+    b = "obs_date,region,station,temp_avg\n20240101,평창군,대관령,-3.0\n20240102,,대관령,-4.0\n"
+    with open(f"{scratch}/a.csv", "wb") as fh:
+        fh.write(a.encode("utf-8"))
+    with open(f"{scratch}/b.csv", "wb") as fh:
+        fh.write(b.encode("cp949"))
+    df = cf.read_station_files(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"])
+    got = stamp_station_metadata(df).select("station", "region", "d").collect()
+    assert {(r["station"], r["region"]) for r in got} == {("해남", "해남군"), ("대관령", "평창군")}
+    assert len(got) == 4

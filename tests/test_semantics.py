@@ -243,3 +243,15 @@ def test_planted_window_and_lag_is_recovered(spark):
     assert (best["n"], best["lag"]) == (5, 4)
     assert best["corr"] > 0.99
     assert not math.isnan(best["corr"])
+
+
+def test_projection_helpers(spark):
+    from cropcast.operators import projection as pj
+
+    df = spark.createDataFrame([(1, "a", None, 2.0)], "station_id int, station string, rain double, `기온_3순` double")
+    assert pj.drop_column(df, "station_id").columns == ["station", "rain", "기온_3순"]
+    assert pj.drop_column(df.drop("station_id"), "station_id", first_if_absent=True).columns == ["rain", "기온_3순"]
+    assert pj.drop_column(df.drop("station_id"), "station_id").columns == ["station", "rain", "기온_3순"]
+    assert pj.fill_zero(df).first()["rain"] == 0.0
+    long = pj.unpivot_variables(df, ["station"], "순").first()
+    assert (long["variable"], long["value"]) == ("기온", 2.0)
