@@ -17,17 +17,31 @@ from pyspark.sql import SparkSession
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
+# Settings for a large cluster: shuffles start wide and adaptive execution
+# merges partitions towards the advisory size, so one setting serves small and
+# very large inputs; scans split files at the same size.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.shuffle.partitions": "4000",
+}
+
+
 def build_session(
     app_name: str = "cropcast",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
     """A session with the settings the jobs assume.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and splits skewed join partitions; the session time zone is UTC so
-    dates derived from zone-less timestamps do not shift.
+    dates derived from zone-less timestamps do not shift. ``cluster`` adds
+    :data:`CLUSTER_SETTINGS` for inputs of many terabytes.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +54,8 @@ def build_session(
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
+    if cluster:
+        conf.update(CLUSTER_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
