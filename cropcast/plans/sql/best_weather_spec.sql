@@ -62,7 +62,7 @@ pairs AS (
 ),
 grid AS (
     SELECT market, item, variable, CAST(n AS INTEGER) AS n, CAST(lag AS INTEGER) AS lag,
-           regr_sxy(p, v) / NULLIF(sqrt(regr_sxx(p, v) * regr_syy(p, v)), 0) AS corr, regr_count(p, v) AS n_pairs
+           regr_sxy(p, v) / NULLIF(sqrt(regr_sxx(p, v) * regr_syy(p, v)), 0) AS corr, CAST(regr_count(p, v) AS BIGINT) AS n_pairs
     FROM pairs GROUP BY market, item, variable, n, lag
 )
 SELECT market, item, variable, n, lag, corr, abs(corr) AS abs_corr FROM grid WHERE corr IS NOT NULL

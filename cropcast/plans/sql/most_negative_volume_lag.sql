@@ -22,7 +22,7 @@ numbered AS (
 lagcorr AS (
     SELECT a.market, a.item, a.grade, CAST(k.lag AS INTEGER) AS lag,
            regr_sxy(a.price_avg, b.volume_total) / NULLIF(sqrt(regr_sxx(a.price_avg, b.volume_total) * regr_syy(a.price_avg, b.volume_total)), 0) AS corr,
-           regr_count(a.price_avg, b.volume_total) AS n_pairs
+           CAST(regr_count(a.price_avg, b.volume_total) AS BIGINT) AS n_pairs
     FROM numbered a
     CROSS JOIN (SELECT range AS lag FROM range(-7, 8)) k
     LEFT JOIN numbered b ON b.market = a.market AND b.item = a.item AND b.grade = a.grade AND b.rn = a.rn - k.lag

@@ -17,5 +17,5 @@ joined AS (
     FROM clean_prices p JOIN clean_arrivals a ON a.market = p.market AND a.item = p.item AND a.d = p.d
 )
 SELECT market, item, grade, regr_sxy(price_avg, volume_total) / NULLIF(sqrt(regr_sxx(price_avg, volume_total) * regr_syy(price_avg, volume_total)), 0) AS corr,
-       regr_count(price_avg, volume_total) AS n_pairs
+       CAST(regr_count(price_avg, volume_total) AS BIGINT) AS n_pairs
 FROM joined GROUP BY market, item, grade
