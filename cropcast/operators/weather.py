@@ -311,3 +311,24 @@ def stamp_station_metadata(df: DataFrame, file_col: str = "source_file",
         return df
     first = df.groupBy(file_col).agg(*[F.min_by(c, F.struct("d", c)).alias(c) for c in cols])
     return df.drop(*cols).join(first, file_col, "left")
+
+
+def dekad_weather_bank_wide(
+    rollup: DataFrame,
+    windows: Sequence[int] = BANK_WINDOWS,
+    variables: Sequence[str] = STATION_VARS,
+) -> DataFrame:
+    """The window bank as one row per station and dekad, one column per variable and window.
+
+    Column ``<variable>_<n>`` holds the trailing n-dekad value with the same
+    rules as :func:`dekad_weather_bank`. All frames share one window
+    specification, so Spark evaluates them in one window pass over each
+    station's dekads; no pivot shuffle is needed.
+    """
+    w = ordered(["station"], "anchor_d")
+    cols = []
+    for v in variables:
+        agg = F.avg if v in BANK_MEAN_VARS else F.sum
+        for n in windows:
+            cols.append(agg(F.col(v).cast("double")).over(w.rowsBetween(-(n - 1), 0)).alias(f"{v}_{n}"))
+    return rollup.select("region", "station", "dekad_label", "anchor_d", *cols)

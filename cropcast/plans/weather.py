@@ -54,6 +54,12 @@ def dekad_weather_bank(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dekad_weather_bank_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The window bank in its export shape, one column per variable and window, stored."""
+    job = Job(spark, root, "dekad_weather_bank_wide")
+    return job.write(wx.dekad_weather_bank_wide(rollup(job)), "bank_wide")
+
+
 def cleaned_regional(job: Job) -> DataFrame:
     clean, _nulls = wx.clean_regional_weather(job.table("weather_obs"))
     return clean
