@@ -98,7 +98,7 @@ def production_share(
         cond = F.col("crop") == crop
         season = F.when(cond, F.lit(s)) if season is None else season.when(cond, F.lit(s))
     per_province = (
-        production.filter((F.col("yr") == yr) & (F.col("province") != TOTAL_ROW))
+        production.filter((F.col("yr") == yr) & ~F.col("province").eqNullSafe(TOTAL_ROW))
         .withColumn("season", season)
         .filter(F.col("season").isNotNull())
         .groupBy("season", "province")

@@ -12,7 +12,7 @@ shares AS (
                              WHEN '노지가을배추' THEN '가을' WHEN '노지겨울배추' THEN '겨울' END AS season,
                    province, sum(tons) AS tons
             FROM production
-            WHERE yr = 2024 AND province <> '계'
+            WHERE yr = 2024 AND province IS DISTINCT FROM '계'
               AND crop IN ('일반봄배추', '노지봄배추', '고랭지배추', '노지가을배추', '노지겨울배추')
             GROUP BY 1, 2
         ) a
