@@ -226,7 +226,14 @@ def dekad_weather_features(
     for var, (_n, lag) in spec.items():
         value = F.col(f"_bank_{var}")
         wx.append((value if lag == 0 else F.lag(value, lag).over(w)).alias(f"wx_{var}"))
-    step1 = spliced.select(*QUOTE_COLS, *wx).na.drop()
+    step1 = spliced.select(*QUOTE_COLS, *wx)
+    return finish_weather_features(step1, [v for v in STATION_VARS if v in spec])
+
+
+def finish_weather_features(spliced: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Steps (2)-(4) of the weather feature table over rows already holding ``wx_*``."""
+    w = ordered(DEKAD_SERIES, "anchor_d")
+    step1 = spliced.select(*QUOTE_COLS, *[f"wx_{v}" for v in variables]).na.drop()
     step3 = with_carried_change(step1, DEKAD_SERIES, "anchor_d", "price")
     sin, cos = cal.month_angle(F.month("anchor_d"))
     out = step3.select(
@@ -237,6 +244,46 @@ def dekad_weather_features(
         prior_mean_strict("price", w, 3).alias("prior_mean_3_strict"),
         "change",
         sin.alias("month_sin"), cos.alias("month_cos"),
-        *[F.col(f"wx_{v}") for v in STATION_VARS if v in spec],
+        *[F.col(f"wx_{v}") for v in variables],
     )
     return out.na.drop()
+
+
+def spec_table_of(series: DataFrame, spec: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """One fixed spec as a table with a row per series and variable."""
+    cells = F.array(*[
+        F.struct(F.lit(v).alias("variable"), F.lit(n).alias("n"), F.lit(lag).alias("lag"))
+        for v, (n, lag) in spec.items()
+    ])
+    return series.select(*DEKAD_SERIES).distinct().select(*DEKAD_SERIES, F.explode(cells).alias("s")).select(
+        *DEKAD_SERIES, "s.variable", "s.n", "s.lag")
+
+
+def dekad_weather_features_per_series(
+    series: DataFrame,
+    bank: DataFrame,
+    specs: DataFrame,
+    station_by_month: Mapping[int, str],
+    variables: Sequence[str] = STATION_VARS,
+) -> DataFrame:
+    """Weather features with a window and lag chosen per series and variable.
+
+    ``specs`` holds (market, item, variable, n, lag). The lag is not a literal
+    here, so instead of a window ``lag`` the rows are numbered within each
+    series and the banked value of row s is joined to row s + lag: all
+    equi-joins, so every series may carry its own spec. The result equals
+    :func:`dekad_weather_features` when every series has the same spec.
+    """
+    w = ordered(DEKAD_SERIES, "anchor_d")
+    numbered = series.withColumn("_rn", F.row_number().over(w)).withColumn(
+        "station", station_for_month(F.month("anchor_d"), station_by_month))
+    chosen = specs.select(*DEKAD_SERIES, "variable", "n", "lag")
+    sources = numbered.select(*DEKAD_SERIES, "_rn", "station", "dekad_label").join(chosen, list(DEKAD_SERIES))
+    valued = sources.join(
+        bank.select("station", "dekad_label", "variable", "n", "value"),
+        ["station", "dekad_label", "variable", "n"], "inner",
+    ).select(*DEKAD_SERIES, (F.col("_rn") + F.col("lag")).alias("_rn"), "variable", "value")
+    wide = valued.groupBy(*DEKAD_SERIES, "_rn").pivot("variable", list(variables)).agg(F.first("value"))
+    renamed = wide.select(*DEKAD_SERIES, "_rn", *[F.col(f"`{v}`").alias(f"wx_{v}") for v in variables])
+    spliced = numbered.join(renamed, [*DEKAD_SERIES, "_rn"], "left")
+    return finish_weather_features(spliced, variables)

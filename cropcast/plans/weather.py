@@ -11,10 +11,13 @@ from cropcast.functions.areas import TWO_STATION_MONTHS
 from cropcast.operators import weather as wx
 from cropcast.operators.correlation import top_k, window_lag_grid
 from cropcast.operators.dekads import (
+    DEKAD_SERIES,
     WEATHER_SPEC,
     dekad_series,
     dekad_weather_features,
+    dekad_weather_features_per_series,
     quote_dates,
+    spec_table_of,
     uniform_spec,
 )
 from cropcast.plans.common import Job
@@ -138,14 +141,15 @@ def station_handover_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid(job: Job, variables=wx.STATION_VARS, windows=wx.BANK_WINDOWS, lags=None,
-         keep_undefined: bool = False) -> DataFrame:
+         keep_undefined: bool = False, bank: DataFrame | None = None) -> DataFrame:
     """The window-and-lag grid over quotes after the cut-off year.
 
     Rows are ordered by dekad within a series, so a dekad holding two
     different quotes has no defined place and fails validation.
     """
     q = dekad_series(quotes(job).filter(F.year("anchor_d") > GRID_AFTER_YEAR))
-    bank = wx.dekad_weather_bank(rollup(job), windows, variables)
+    if bank is None:
+        bank = wx.dekad_weather_bank(rollup(job), windows, variables)
     kwargs = {} if lags is None else {"lags": lags}
     return window_lag_grid(q, bank, TWO_STATION_MONTHS, keep_undefined=keep_undefined, **kwargs)
 
@@ -196,3 +200,24 @@ def dekad_weather_features_by_spec(spark: SparkSession, root: str) -> DataFrame:
 def dekad_weather_features_uniform(spark: SparkSession, root: str, n: int = 3, lag: int = 3) -> DataFrame:
     """Price and weather features with one window and lag for all variables."""
     return weather_features(Job(spark, root, "dekad_weather_features_uniform"), uniform_spec(n, lag))
+
+
+def discovered_specs(series: DataFrame, g: DataFrame, fallback=WEATHER_SPEC) -> DataFrame:
+    """Each series' best window and lag per variable from the grid; the preset where none is defined."""
+    keys = [*DEKAD_SERIES, "variable"]
+    best = best_spec(g).select(*keys, F.col("n").alias("_n"), F.col("lag").alias("_lag"))
+    return spec_table_of(series, fallback).join(best, keys, "left").select(
+        *keys, F.coalesce("_n", "n").alias("n"), F.coalesce("_lag", "lag").alias("lag"))
+
+
+def dekad_weather_features_discovered(spark: SparkSession, root: str) -> DataFrame:
+    """Weather features with each series' own best window and lag, found by the grid.
+
+    The bank is stored once and serves both the search and the features; the
+    search's winners feed the feature builder directly.
+    """
+    job = Job(spark, root, "dekad_weather_features_discovered")
+    bank = job.write(wx.dekad_weather_bank(rollup(job)), "bank")
+    series = dekad_series(quotes(job))
+    specs = job.write(discovered_specs(series, grid(job, bank=bank)), "specs")
+    return dekad_weather_features_per_series(series, bank, specs, TWO_STATION_MONTHS)

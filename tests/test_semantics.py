@@ -255,3 +255,20 @@ def test_projection_helpers(spark):
     assert pj.fill_zero(df).first()["rain"] == 0.0
     long = pj.unpivot_variables(df, ["station"], "순").first()
     assert (long["variable"], long["value"]) == ("기온", 2.0)
+
+
+def test_per_series_specs_equal_the_literal_spec_builder(spark, data_dir):
+    from cropcast.plans import weather as wplan
+    from cropcast.plans.common import Job
+
+    from .reference import assert_same
+
+    job = Job(spark, f"{data_dir}/sf0.01", "spec_round_trip")
+    series = dk.dekad_series(wplan.quotes(job))
+    rollup = wplan.rollup(job)
+    bank = wx.dekad_weather_bank(rollup)
+    want = dk.dekad_weather_features(series, rollup, dk.WEATHER_SPEC, areas.TWO_STATION_MONTHS)
+    got = dk.dekad_weather_features_per_series(
+        series, bank, dk.spec_table_of(series, dk.WEATHER_SPEC), areas.TWO_STATION_MONTHS)
+    assert want.count() > 0
+    assert_same(got, want)
