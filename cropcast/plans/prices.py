@@ -7,7 +7,7 @@ copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropcast.functions.areas import THREE_STATION_MONTHS
@@ -129,19 +129,22 @@ def daily_features(job: Job) -> DataFrame:
 
 
 def split_labels(features: DataFrame) -> DataFrame:
-    """Train, test or none by the feature date, with each series' split counts."""
+    """Train, test or none by the feature date, with each series' split counts.
+
+    The counts are unordered windows over the series, which reuse the
+    partitioning of the feature windows: no extra shuffle or join.
+    """
     d = F.col("d")
     split = (
         F.when(d.between(F.lit(TRAIN_START).cast("date"), F.lit(TRAIN_END).cast("date")), F.lit("train"))
         .when(d.between(F.lit(TEST_START).cast("date"), F.lit(TEST_END).cast("date")), F.lit("test"))
         .otherwise(F.lit("none"))
     )
+    whole = Window.partitionBy(*SERIES)
     labelled = features.withColumn("split", split)
-    counts = labelled.groupBy(*SERIES).agg(
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"),
-    )
-    return labelled.join(counts, SERIES, "inner")
+    return labelled.withColumn(
+        "n_train", F.count_if(F.col("split") == "train").over(whole)
+    ).withColumn("n_test", F.count_if(F.col("split") == "test").over(whole))
 
 
 def daily_forecast_features(spark: SparkSession, root: str) -> DataFrame:
@@ -156,20 +159,28 @@ def forecast_split_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardized(labelled: DataFrame, features=mk.DAILY_FEATURES) -> DataFrame:
-    """Long-form z-scores with each series' training mean and population deviation."""
+    """Long-form z-scores with each series' training mean and population deviation.
+
+    The statistics are unordered windows over the series, computed on the
+    wide rows before they are stacked, so they reuse the series partitioning
+    and need neither an aggregate shuffle nor a join back.
+    """
     rows = labelled.filter(F.col("split") != "none")
-    long = rows.select(
-        *SERIES, "d", "split",
-        F.explode(F.array(*[
-            F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features
-        ])).alias("u"),
-    ).select(*SERIES, "d", "split", "u.feature", "u.x")
-    stats = long.filter(F.col("split") == "train").groupBy(*SERIES, "feature").agg(
-        F.avg("x").alias("_mean"), F.stddev_pop("x").alias("_sd")
-    )
-    sd = F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd"))
-    return long.join(stats, [*SERIES, "feature"], "inner").select(
-        *SERIES, "d", "split", "feature", ((F.col("x") - F.col("_mean")) / sd).alias("z")
+    whole = Window.partitionBy(*SERIES)
+    train = F.col("split") == "train"
+    cells = []
+    for f in features:
+        x = F.col(f).cast("double")
+        mean = F.avg(F.when(train, x)).over(whole)
+        sd = F.stddev_pop(F.when(train, x)).over(whole)
+        z = (x - mean) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)
+        cells.append(F.struct(F.lit(f).alias("feature"), z.alias("z")))
+    has_train = F.count_if(train).over(whole) > 0
+    scored = rows.select(*SERIES, "d", "split", has_train.alias("_has_train"), F.array(*cells).alias("_z"))
+    return (
+        scored.filter("_has_train")
+        .select(*SERIES, "d", "split", F.explode("_z").alias("u"))
+        .select(*SERIES, "d", "split", "u.feature", "u.z")
     )
 
 
