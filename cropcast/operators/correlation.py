@@ -1,4 +1,4 @@
-"""Searches for the weather window and lag at which a driver tracks price.
+"""Searches for the weather window and lag at which a weather or supply signal tracks price.
 
 Each search is one fan-out and one partial aggregate: the candidate pairs are
 generated by an explode (and an equi-join where a calendar shift is needed)

@@ -227,14 +227,14 @@ def test_planted_window_and_lag_is_recovered(spark):
         for m in range(1, 13):
             for i, name in enumerate(cal.DEKAD_NAMES):
                 labels.append((f"{y}{m:02d}{name}", D(y, m, 5 + 10 * i)))
-    driver = [rnd.gauss(0, 1) for _ in labels]
-    rollup_rows = [("r", st, lab, a, driver[k]) for k, (lab, a) in enumerate(labels)
+    signal = [rnd.gauss(0, 1) for _ in labels]
+    rollup_rows = [("r", st, lab, a, signal[k]) for k, (lab, a) in enumerate(labels)
                    for st in (areas.HAENAM, areas.DAEGWALLYEONG)]
     rollup = spark.createDataFrame(rollup_rows, "region string, station string, dekad_label string, "
                                                 "anchor_d date, rain double")
     prices = [None] * len(labels)
     for k in range(len(labels)):
-        window = driver[max(0, k - 4 - 4):k - 4 + 1] if k >= 4 else []
+        window = signal[max(0, k - 4 - 4):k - 4 + 1] if k >= 4 else []
         prices[k] = 100.0 + 3.0 * sum(window) + rnd.gauss(0, 0.01) if k >= 8 else 100.0 + rnd.gauss(0, 5)
     quotes = _quotes(spark, [("m", "i", lab, a, prices[k], None, None) for k, (lab, a) in enumerate(labels)])
     bank = wx.dekad_weather_bank(rollup, range(1, 9), ["rain"])
