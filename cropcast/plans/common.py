@@ -49,9 +49,15 @@ class Job:
         return path
 
     def report(self, **figures: object) -> None:
-        """Log figures of this run and keep them on the job for callers."""
+        """Log figures of this run, keep them on the job, and store them beside its output.
+
+        Each call adds one JSON line under ``<run folder>/report/``.
+        """
         self.reported.update(figures)
-        log.info("%s: %s", self.name, json.dumps(figures, default=str, ensure_ascii=False))
+        line = json.dumps(figures, default=str, ensure_ascii=False)
+        log.info("%s: %s", self.name, line)
+        self.spark.createDataFrame([(line,)], "report string").coalesce(1).write.mode("append").text(
+            f"{self.out}/report")
 
 
 def reference_sql(name: str) -> str:
