@@ -272,3 +272,17 @@ def test_per_series_specs_equal_the_literal_spec_builder(spark, data_dir):
         series, bank, dk.spec_table_of(series, dk.WEATHER_SPEC), areas.TWO_STATION_MONTHS)
     assert want.count() > 0
     assert_same(got, want)
+
+
+def test_scaling_uses_training_population_deviation(spark):
+    from cropcast.operators import forecasters as fc
+
+    df = spark.createDataFrame([("s", 1.0, True), ("s", 2.0, True), ("s", 3.0, True), ("s", 5.0, False),
+                                ("c", 4.0, True), ("c", 4.0, True)], "s string, x double, train boolean")
+    scaled, _stats = fc.standardize_wide(df, ["s"], ["x"], "train")
+    got = {(r["s"], r["x"]): r["z_x"] for r in scaled.collect()}
+    assert got[("s", 1.0)] == pytest.approx(-1.224745, abs=1e-6)
+    assert got[("s", 2.0)] == pytest.approx(0.0, abs=1e-12)
+    assert got[("s", 3.0)] == pytest.approx(1.224745, abs=1e-6)
+    assert got[("s", 5.0)] == pytest.approx(3.674235, abs=1e-6)
+    assert got[("c", 4.0)] == 0.0
