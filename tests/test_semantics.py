@@ -286,3 +286,49 @@ def test_scaling_uses_training_population_deviation(spark):
     assert got[("s", 3.0)] == pytest.approx(1.224745, abs=1e-6)
     assert got[("s", 5.0)] == pytest.approx(3.674235, abs=1e-6)
     assert got[("c", 4.0)] == 0.0
+
+
+def brute_decompose(values, period, smooth):
+    """Classical additive decomposition of one series, written out loop by loop."""
+    n, h = len(values), period // 2
+    trend = [None] * n
+    for t in range(h, n - h):
+        if period % 2:
+            trend[t] = sum(values[t - h:t + h + 1]) / period
+        else:
+            inner = sum(values[t - h:t + h + 1]) - 0.5 * (values[t - h] + values[t + h])
+            trend[t] = inner / period
+    by_phase = {}
+    for t in range(n):
+        if trend[t] is not None:
+            by_phase.setdefault(t % period, []).append(values[t] - trend[t])
+    means = {p: sum(v) / len(v) for p, v in by_phase.items()}
+    centre = sum(means.values()) / len(means)
+    seasonal = [means[t % period] - centre if t % period in means else None for t in range(n)]
+    resid = [None if trend[t] is None or seasonal[t] is None else values[t] - trend[t] - seasonal[t]
+             for t in range(n)]
+    ma = [sum(values[t - smooth + 1:t + 1]) / smooth if t >= smooth - 1 else None for t in range(n)]
+    return trend, seasonal, resid, ma
+
+
+@pytest.mark.parametrize("period", [5, 4])
+def test_decomposition_equals_brute_force(spark, period):
+    from cropcast.operators.decompose import seasonal_decompose
+
+    # Made-up series: "a" has a planted season, a null price and an extra
+    # trend; "b" is shorter than two periods and is left out.
+    a = [10.0 + (t % period) * 2.5 + 0.1 * t + ((-1) ** t) * 0.3 for t in range(23)]
+    rows = [("a", D(2024, 1, 1) + dt.timedelta(days=t), v) for t, v in enumerate(a)]
+    rows.append(("a", D(2023, 12, 31), None))
+    rows += [("b", D(2024, 1, 1) + dt.timedelta(days=t), float(t)) for t in range(2 * period - 1)]
+    df = spark.createDataFrame(rows, "k string, d date, price double")
+    got = seasonal_decompose(df, ["k"], "d", "price", period=period, smooth=3).orderBy("d").collect()
+    assert {r["k"] for r in got} == {"a"} and len(got) == len(a)
+    trend, seasonal, resid, ma = brute_decompose(a, period, 3)
+
+    def close(x, y):
+        return (x is None and y is None) or (x is not None and y is not None and abs(x - y) < 1e-9)
+
+    for t, r in enumerate(got):
+        assert close(r["trend"], trend[t]) and close(r["seasonal"], seasonal[t])
+        assert close(r["resid"], resid[t]) and close(r["ma3"], ma[t])
