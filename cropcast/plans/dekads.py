@@ -82,29 +82,27 @@ def origin_rows(feats: DataFrame) -> DataFrame:
 
 
 def yardstick_forecasts(job: Job, with_strict: bool = False) -> DataFrame:
-    """Deterministic forecasts of the test rows: last value and the prior 3-dekad mean."""
-    feats = features(job)
-    rows = origin_rows(feats)
-    models = [
-        rows.select(*SERIES, "dekad_label", "current", "actual",
-                    F.col("current").alias("predicted"), F.lit(PRIMARY).alias("model")),
-        rows.select(*SERIES, "dekad_label", "current", "actual",
-                    F.col("prior_mean_3").alias("predicted"), F.lit(CHALLENGER).alias("model")),
-    ]
+    """Deterministic forecasts of the test rows: last value and the prior 3-dekad mean.
+
+    Every model's prediction is taken from the same pass over the feature
+    rows, one struct per model exploded into rows, so the series is derived
+    once however many yardsticks are scored.
+    """
+    rows = origin_rows(features(job))
+    predictions = [(PRIMARY, F.col("current")), (CHALLENGER, F.col("prior_mean_3"))]
     if with_strict:
         strict = dk.prior_price_averages(series(job)).select(
             *SERIES, "dekad_label", "prior_mean_3_strict"
         )
-        models.append(
-            rows.join(strict, [*SERIES, "dekad_label"], "left").select(
-                *SERIES, "dekad_label", "current", "actual",
-                F.col("prior_mean_3_strict").alias("predicted"),
-                F.lit("prior_mean_3_strict").alias("model"),
-            )
-        )
-    out = models[0]
-    for m in models[1:]:
-        out = out.unionByName(m)
+        rows = rows.join(strict, [*SERIES, "dekad_label"], "left")
+        predictions.append(("prior_mean_3_strict", F.col("prior_mean_3_strict")))
+    per_model = F.explode(F.array(*[
+        F.struct(c.cast("double").alias("predicted"), F.lit(name).alias("model"))
+        for name, c in predictions
+    ])).alias("_m")
+    out = rows.select(*SERIES, "dekad_label", "current", "actual", per_model).select(
+        *SERIES, "dekad_label", "current", "actual", "_m.predicted", "_m.model"
+    )
     return ev.with_errors(out)
 
 
