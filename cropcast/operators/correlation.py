@@ -62,6 +62,12 @@ def window_lag_grid(
     return grid if keep_undefined else grid.filter(F.col("corr").isNotNull())
 
 
+# Largest weather side (station-day rows) that the lag scan ships to every task.
+# At ~40 bytes a row this is about 80 MB; a few stations over decades of days
+# stay far below it.
+BROADCAST_WEATHER_ROWS = 2_000_000
+
+
 def calendar_lag_scan(
     prices: DataFrame,
     weather: DataFrame,
@@ -69,23 +75,37 @@ def calendar_lag_scan(
     lags: Sequence[int] = CALENDAR_LAGS,
     min_rows: int = 31,
     keys: Sequence[str] = ("market", "item", "grade"),
+    broadcast_rows: int = BROADCAST_WEATHER_ROWS,
 ) -> DataFrame:
     """Pearson r of daily price against a station's temperature L calendar days earlier.
 
-    Each price row goes to the station in season for its month. The weather
-    side, whose size is set by stations and days rather than by the number of
-    price series, is shifted forward by every lag, and an equi-join on
-    (station, date) pairs each price row with every weather row dated exactly
-    L days before it. A lag is kept only with at least ``min_rows`` joined rows.
+    Each price row goes to the station in season for its month and is paired
+    with every weather row of that station dated exactly L days before it. A
+    lag is kept only with at least ``min_rows`` joined rows.
+
+    The weather of the routed stations is sized by stations and days, not by
+    the number of price series. When it holds at most ``broadcast_rows`` rows
+    (counted first), it is broadcast and each price row fans out to its lags
+    inside the scan's tasks, so price rows are never shuffled before the
+    partial aggregate. Otherwise the weather side is shifted by every lag and
+    both sides meet in a shuffle join on (station, date).
     """
     stations = stations_of(station_by_month)
-    shifted = weather.filter(F.col("station").isin(*stations)).select(
-        "station", F.explode(F.array(*[F.lit(L) for L in lags])).alias("lag"), "d", "temp_avg"
-    ).select("station", "lag", F.date_add("d", F.col("lag")).alias("d"), "temp_avg")
+    temps = weather.filter(F.col("station").isin(*stations)).select("station", "d", "temp_avg")
     routed = prices.select(
         *keys, "d", "price", station_for_month(F.month("d"), station_by_month).alias("station")
     )
-    joined = routed.join(shifted, ["station", "d"], "inner")
+    each_lag = F.explode(F.array(*[F.lit(L) for L in lags])).alias("lag")
+    if temps.count() <= broadcast_rows:
+        fanned = routed.select(*keys, "station", "price", each_lag, "d").select(
+            *keys, "station", "price", "lag", F.date_sub("d", F.col("lag")).alias("d")
+        )
+        joined = fanned.join(F.broadcast(temps), ["station", "d"], "inner")
+    else:
+        shifted = temps.select("station", each_lag, "d", "temp_avg").select(
+            "station", "lag", F.date_add("d", F.col("lag")).alias("d"), "temp_avg"
+        )
+        joined = routed.join(shifted, ["station", "d"], "inner")
     return (
         joined.groupBy(*keys, "station", "lag")
         .agg(

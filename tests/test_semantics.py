@@ -160,6 +160,37 @@ def test_calendar_scan_threshold(spark):
     assert [r["lag"] for r in scan.collect()] == [0]
 
 
+def test_calendar_scan_paths_agree(spark):
+    # Made-up daily prices that follow one station's temperature 3 days
+    # earlier, with gaps, a second series, a station outside the routing and
+    # a station-day reported twice with different values.
+    base = D(2023, 1, 1)
+    days = [base + dt.timedelta(days=k) for k in range(400) if k % 17 != 5]
+    temp = {d: 10 + 8 * math.sin(k / 9.0) for k, d in enumerate(days)}
+    prices = [("m", "i", g, d, 3.0 * temp.get(d - dt.timedelta(days=3), 0.0) + (k % 7) * (1 if g == "a" else -1))
+              for g in ("a", "b") for k, d in enumerate(days)]
+    stations = sorted(set(areas.THREE_STATION_MONTHS.values()))
+    weather = [(st, d, temp[d] + i) for i, st in enumerate(stations) for d in days]
+    weather += [("elsewhere", d, 1.0) for d in days[:50]]
+    weather.append((stations[0], days[10], -4.0))
+    p_df = spark.createDataFrame(prices, "market string, item string, grade string, d date, price double")
+    w_df = spark.createDataFrame(weather, "station string, d date, temp_avg double")
+    lags = list(range(0, 8))
+    fanned = calendar_lag_scan(p_df, w_df, areas.THREE_STATION_MONTHS, lags=lags)
+    shifted = calendar_lag_scan(p_df, w_df, areas.THREE_STATION_MONTHS, lags=lags, broadcast_rows=0)
+    key = ["market", "item", "grade", "station", "lag"]
+    a = {tuple(r[k] for k in key): r for r in fanned.collect()}
+    b = {tuple(r[k] for k in key): r for r in shifted.collect()}
+    assert a.keys() == b.keys() and len(a) > 0
+    for k in a:
+        assert a[k]["n_rows"] == b[k]["n_rows"]
+        assert (a[k]["corr"] is None) == (b[k]["corr"] is None)
+        if a[k]["corr"] is not None:
+            assert abs(a[k]["corr"] - b[k]["corr"]) < 1e-9
+    best = max((r for r in fanned.collect() if r["grade"] == "a"), key=lambda r: r["abs_corr"])
+    assert best["lag"] == 3
+
+
 def test_constant_series_has_null_correlation(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, 4.0)], "y double, x double")
     assert df.select(pearson("y", "x")).first()[0] is None
