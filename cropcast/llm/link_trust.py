@@ -76,9 +76,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, roun
     degrees = write_parquet(ways.groupBy("kind", "host").agg(F.sum("weight").alias("all")), f"{out}/degrees")
     ways = write_parquet(ways.join(degrees, ["kind", "host"]).select(
         "kind", "host", "to", (F.col("weight") / F.col("all")).alias("share")), f"{out}/shares")
-    total = seeds.agg(F.sum("weight").alias("all"))
-    seeds = write_parquet(seeds.join(F.broadcast(total)).groupBy("kind", "host").agg(
-        F.sum(F.col("weight") / F.col("all")).alias("rank")), f"{out}/seeds")
+    seeds = write_parquet(seeds.groupBy("kind", "host").agg(F.sum("weight").alias("rank")), f"{out}/seeds")
+    total = seeds.agg(F.sum("rank")).first()[0]
+    seeds = seeds.withColumn("rank", F.col("rank") / F.lit(total or 1.0))
     ranks, restart = seeds, seeds.withColumn("rank", F.col("rank") * (1 - damping))
     for step in range(1, rounds + 1):
         moved = ranks.join(ways, ["kind", "host"]).select(
