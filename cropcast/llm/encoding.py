@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
-UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 BLOCK = 1_000_000
-WORDS_AT_ONCE = 64
-KNOWN_WORDS = 500_000
+WORDS_AT_ONCE = 128
+KNOWN_WORDS = 800_000
 
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
@@ -55,27 +54,30 @@ class WordEncoder:
         return np.frombuffer(data, "<i8").reshape(-1, 2) if self.spans else np.frombuffer(data, "<u4")
 
     def _block(self, text: str, at: int) -> np.ndarray:
-        if UNEVEN_SPACE.search(text):
-            first, *words = CUT.split(text)
-            last = [words.pop()] if words else []
-            words = [w[1:] if w[0] == " " else w for w in words]
-        else:
-            first, *words = text.replace("\n", " \n").split(" ")
-            last = []
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set(words).difference(self.known))
+        self.known[""] = b""
+        words = text.replace("\n", " \n").split(" ")
+        first, words[0], last = words[0], "", ""
+        new = set(words).difference(self.known)
+        if words.count("") > 1 or first.strip() != first or any(map(_has_outer_space, new)):
+            first, *words = CUT.split(text)
+            last = words.pop() if words else ""
+            words = ["", *(w[1:] if w[0] == " " else w for w in words)]
+            new = set(words).difference(self.known)
+        new = list(new)
         for i in range(0, len(new), WORDS_AT_ONCE):
             self._learn(new[i : i + WORDS_AT_ONCE])
-        parts = [self._direct(first), *map(self.known.__getitem__, words), *map(self._direct, last)]
+        parts = [self._direct(first), *map(self.known.__getitem__, words), self._direct(last)]
         values = self._values(b"".join(parts))
         if not self.spans:
             return values
-        lengths = [len(first), *(len(w) + (w[0] != "\n") for w in words), *map(len, last)]
-        starts = at + np.cumsum([0, *lengths[:-1]])
-        return values + np.repeat(starts, [len(p) // 16 for p in parts])[:, None]
+        lengths = [len(first), *(len(w) + (w[:1] != "\n") * bool(w) for w in words)]
+        return values + np.repeat(at + np.cumsum([0, *lengths]), [len(p) // 16 for p in parts])[:, None]
 
     def _direct(self, text: str) -> bytes:
+        if not text:
+            return b""
         found = self.tokenizer.encode(text, add_special_tokens=False)
         return np.array(found.offsets, "<i8").tobytes() if self.spans else np.array(found.ids, "<u4").tobytes()
 
@@ -86,10 +88,14 @@ class WordEncoder:
         found = self.tokenizer.encode("".join(pieces), add_special_tokens=False)
         spans = np.array(found.offsets, "<i8").reshape(-1, 2)
         cuts = np.searchsorted(spans[:, 0], starts)
-        values = spans if self.spans else np.array(found.ids, "<u4")
-        for i, word in enumerate(words):
-            own = values[cuts[i] : cuts[i + 1]]
-            self.known[word] = (own - starts[i] if self.spans else own).tobytes()
+        values = spans - np.repeat(starts[:-1], np.diff(cuts))[:, None] if self.spans else np.array(found.ids, "<u4")
+        data, at = values.tobytes(), (cuts * (16 if self.spans else 4)).tolist()
+        self.known.update(zip(words, map(data.__getitem__, map(slice, at, at[1:]))))
+
+
+def _has_outer_space(word: str) -> bool:
+    """Whether a word has white space around it, but for one line feed before it."""
+    return word == "\n" or word[-1].isspace() or word[word[0] == "\n"].isspace()
 
 
 def encoder(vocabulary: str, spans: bool = False) -> WordEncoder:
