@@ -84,13 +84,17 @@ def _dictionary(texts: list[bytes]) -> bytes:
 
 
 def _regression(values: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Ridge logistic regression by Newton's method, on standardised values."""
+    """Ridge logistic regression on standardised values, by Newton's method with steps that never raise the loss."""
     mean, scale = values.mean(0), values.std(0) + 1e-9
-    x = np.c_[np.ones(len(values)), (values - mean) / scale]
-    w, ridge = np.zeros(x.shape[1]), 1e-2 * np.eye(x.shape[1])
-    for _ in range(30):
+    x, signs = np.c_[np.ones(len(values)), (values - mean) / scale], 2 * labels - 1
+    w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1])
+    loss = lambda w: np.logaddexp(0, -signs * (x @ w)).sum() + w @ w / 2
+    for _ in range(50):
         p = _logistic(x @ w)
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - labels) + ridge @ w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - labels) + w)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
+        w -= step
     slopes = w[1:] / scale
     return (float(w[0] - slopes @ mean), *map(float, slopes))
 
