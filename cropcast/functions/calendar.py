@@ -16,7 +16,7 @@ DEKAD_NAMES = ("상순", "중순", "하순")
 # Season names for spring (months 3-5), summer (6-8), autumn (9-11) and winter.
 SPRING, SUMMER, AUTUMN, WINTER = "봄", "여름", "가을", "겨울"
 
-_LABEL_PATTERN = r"^([0-9]{4})(0[1-9]|1[0-2])(상순|중순|하순)$"
+_LABEL_PATTERN = r"^([0-9]{4})(0[1-9]|1[0-2])(상순|중순|하순)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -80,7 +80,7 @@ def label_anchor_date(label: Column | str) -> Column:
 def compact_date(text: Column | str) -> Column:
     """Parse exactly eight digits as ``yyyyMMdd``; null for anything else."""
     c = _col(text)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def season_of_month(month: Column | str) -> Column:

@@ -10,10 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(text: Column | str) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+\z", "")
+
+
 def pearson(y: Column | str, x: Column | str) -> Column:
     """Pearson r over rows where both values are present.
 
@@ -45,8 +53,9 @@ def finite_or_zero(x: Column | str) -> Column:
 def printed_number(text: Column | str) -> Column:
     """A number printed with optional thousands commas; any other text is 0.
 
-    Surrounding white space is ignored; ``-``, empty text, ``nan`` and
-    non-finite values give 0.
+    Surrounding white space is ignored; ``-``, empty text, ``nan``, values
+    beyond the range of a double and forms that only programs write (``12d``,
+    ``0x10``) give 0.
     """
-    cleaned = F.regexp_replace(F.trim(_col(text)), ",", "")
-    return finite_or_zero(cleaned.try_cast("double"))
+    cleaned = F.regexp_replace(trimmed(text), ",", "")
+    return finite_or_zero(F.when(cleaned.rlike(NUMBER), cleaned.try_cast("double")))

@@ -28,16 +28,17 @@ def window_lag_grid(
     lags: Sequence[int] = GRID_LAGS,
     keys: Sequence[str] = ("market", "item"),
     keep_undefined: bool = False,
+    order: Sequence[str] = ("anchor_d",),
 ) -> DataFrame:
     """Pearson r of dekad price against every banked weather window at every lag.
 
     Lag L pairs the price of row t with the weather spliced into row t-L
-    (rows, not dekads). Written the other way round, row s pairs its own
+    (rows, not dekads, in the order of ``order``). Written the other way round, row s pairs its own
     spliced weather with the price L rows later, so the leads are taken once
     on the small quote table and the bank join only fans out afterwards; a
     dekad the station did not report contributes no pair and shifts nothing.
     """
-    w = ordered(keys, "anchor_d")
+    w = ordered(keys, order)
     leads = F.array(*[
         F.struct(F.lit(L).alias("lag"),
                  (F.col("price") if L == 0 else F.lead("price", L).over(w)).alias("p"))
@@ -62,12 +63,6 @@ def window_lag_grid(
     return grid if keep_undefined else grid.filter(F.col("corr").isNotNull())
 
 
-# Largest weather side (station-day rows) that the lag scan ships to every task.
-# At ~40 bytes a row this is about 80 MB; a few stations over decades of days
-# stay far below it.
-BROADCAST_WEATHER_ROWS = 2_000_000
-
-
 def calendar_lag_scan(
     prices: DataFrame,
     weather: DataFrame,
@@ -75,7 +70,6 @@ def calendar_lag_scan(
     lags: Sequence[int] = CALENDAR_LAGS,
     min_rows: int = 31,
     keys: Sequence[str] = ("market", "item", "grade"),
-    broadcast_rows: int = BROADCAST_WEATHER_ROWS,
 ) -> DataFrame:
     """Pearson r of daily price against a station's temperature L calendar days earlier.
 
@@ -83,29 +77,22 @@ def calendar_lag_scan(
     with every weather row of that station dated exactly L days before it. A
     lag is kept only with at least ``min_rows`` joined rows.
 
-    The weather of the routed stations is sized by stations and days, not by
-    the number of price series. When it holds at most ``broadcast_rows`` rows
-    (counted first), it is broadcast and each price row fans out to its lags
-    inside the scan's tasks, so price rows are never shuffled before the
-    partial aggregate. Otherwise the weather side is shifted by every lag and
-    both sides meet in a shuffle join on (station, date).
+    For every station and date the temperatures of all lags are gathered
+    first, one row each. Price rows then meet them in one join on station and
+    date and fan out to the lags behind it, so that neither side is shuffled
+    once for each lag.
     """
     stations = stations_of(station_by_month)
-    temps = weather.filter(F.col("station").isin(*stations)).select("station", "d", "temp_avg")
     routed = prices.select(
         *keys, "d", "price", station_for_month(F.month("d"), station_by_month).alias("station")
     )
     each_lag = F.explode(F.array(*[F.lit(L) for L in lags])).alias("lag")
-    if temps.count() <= broadcast_rows:
-        fanned = routed.select(*keys, "station", "price", each_lag, "d").select(
-            *keys, "station", "price", "lag", F.date_sub("d", F.col("lag")).alias("d")
-        )
-        joined = fanned.join(F.broadcast(temps), ["station", "d"], "inner")
-    else:
-        shifted = temps.select("station", each_lag, "d", "temp_avg").select(
-            "station", "lag", F.date_add("d", F.col("lag")).alias("d"), "temp_avg"
-        )
-        joined = routed.join(shifted, ["station", "d"], "inner")
+    earlier = (
+        weather.filter(F.col("station").isin(*stations)).select("station", "d", "temp_avg", each_lag)
+        .groupBy("station", F.date_add("d", F.col("lag")).alias("d"))
+        .agg(F.collect_list(F.struct("lag", "temp_avg")).alias("earlier"))
+    )
+    joined = routed.join(earlier, ["station", "d"]).select(*keys, "station", "price", F.inline("earlier"))
     return (
         joined.groupBy(*keys, "station", "lag")
         .agg(

@@ -8,11 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropcast.operators.correlation import top_k
-
 FORECAST_COLS = (
     "current", "actual", "predicted", "error", "error_pct", "model",
 )
@@ -74,10 +72,8 @@ def select_champion(
 
 def leaderboard(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Models ranked per series by R² (nulls last), then name."""
-    ranked = top_k(
-        metrics, keys, [F.col("r2").desc_nulls_last(), F.col("model").asc()], k=1 << 30
-    )
-    return ranked.select(
+    order = Window.partitionBy(*keys).orderBy(F.col("r2").desc_nulls_last(), "model")
+    return metrics.withColumn("rnk", F.row_number().over(order)).select(
         *keys, "model", "rnk", "r2", "rmse", "mae",
         (F.col("rnk") <= 3).alias("top3"), (F.col("rnk") == 1).alias("winner"),
     )

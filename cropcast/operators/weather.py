@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cropcast.functions import calendar as cal
 from cropcast.functions.areas import station_for_month
+from cropcast.functions.stats import trimmed
 from cropcast.operators.dedupe import ValidationError, conflicting_keys
 from cropcast.operators.series import ordered
 
@@ -171,7 +172,7 @@ def station_handover_counts(spliced: DataFrame) -> DataFrame:
 
 
 def trim_station(df: DataFrame) -> DataFrame:
-    return df.withColumn("station", F.trim("station"))
+    return df.withColumn("station", trimmed("station"))
 
 
 def null_cells(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

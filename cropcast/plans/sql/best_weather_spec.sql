@@ -47,7 +47,7 @@ quotes AS (
     WHERE regexp_full_match(dekad_label, '[0-9]{4}(0[1-9]|1[0-2])(상순|중순|하순)')
 ),
 grid_quotes AS (
-    SELECT *, row_number() OVER (PARTITION BY market, item ORDER BY anchor_d) AS rn, CASE WHEN month(anchor_d) IN (12, 1, 2, 3, 4, 5) THEN '해남' ELSE '대관령' END AS station
+    SELECT *, row_number() OVER (PARTITION BY market, item ORDER BY anchor_d, price NULLS FIRST, prev_year NULLS FIRST, normal_price NULLS FIRST) AS rn, CASE WHEN month(anchor_d) IN (12, 1, 2, 3, 4, 5) THEN '해남' ELSE '대관령' END AS station
     FROM (SELECT DISTINCT * FROM quotes WHERE year(anchor_d) > 2018) q
 ),
 spliced AS (

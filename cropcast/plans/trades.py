@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropcast.operators import regional as rg
 from cropcast.plans.common import Job
+from cropcast.session import standing_folder
+from cropcast.sources.snapshots import latest_version, write_version
 
 
 def classify_origin_area(spark: SparkSession, root: str) -> DataFrame:
@@ -48,12 +50,18 @@ def top_producers(spark: SparkSession, root: str, yr: int = 2024) -> DataFrame:
     return rg.top_producers(rg.production_share(production(Job(spark, root, "top_producers")), yr))
 
 
-def trade_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert all trades into an empty current-trades table and store it."""
-    job = Job(spark, root, "trade_latest_version")
-    trades = job.table("origin_trades")
-    empty = spark.createDataFrame([], trades.schema)
-    return job.write(rg.upsert_latest_trades(empty, trades), "current_trades")
+def trade_latest_version(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Upsert the trades in ``root`` into the current-trades table, which later loads continue.
+
+    ``table`` is the table's folder; without it each ``root`` has a standing
+    table of its own. Every load stores a new version and returns it.
+    """
+    table = table or standing_folder(spark, "current_trades", root)
+    trades = Job(spark, root, "trade_latest_version").table("origin_trades")
+    held = latest_version(spark, table)
+    current = spark.read.schema(trades.schema).parquet(held[1]) if held else spark.createDataFrame([], trades.schema)
+    folder = write_version(rg.upsert_latest_trades(current, trades), table, held[0] + 1 if held else 0)
+    return spark.read.schema(trades.schema).parquet(folder).select(*rg.TRADE_COLS)
 
 
 def trade_volume_quantiles(spark: SparkSession, root: str) -> DataFrame:

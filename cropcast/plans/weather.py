@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcast.functions.areas import TWO_STATION_MONTHS
+from cropcast.functions.areas import TWO_STATION_MONTHS, stations_of
 from cropcast.operators import weather as wx
 from cropcast.operators.correlation import top_k, window_lag_grid
 from cropcast.operators.dekads import (
@@ -23,6 +23,8 @@ from cropcast.operators.dekads import (
 from cropcast.plans.common import Job
 
 GRID_AFTER_YEAR = 2018
+#: Forecasts are tested on this year, so nothing that feeds them may look at it.
+TEST_YEAR = 2025
 
 
 def valid_station_days(job: Job) -> DataFrame:
@@ -34,6 +36,11 @@ def rollup(job: Job) -> DataFrame:
     return wx.station_dekad_rollup(valid_station_days(job))
 
 
+def routed_rollup(job: Job) -> DataFrame:
+    """The rollup of the stations that quotes are routed to; the others aren't read."""
+    return rollup(job).filter(F.col("station").isin(*stations_of(TWO_STATION_MONTHS)))
+
+
 def dekad_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Calendar parts, dekad and season of every observed weather date."""
     return wx.dekad_calendar(valid_station_days(Job(spark, root, "dekad_calendar")))
@@ -127,7 +134,7 @@ def seasonal_station_join(spark: SparkSession, root: str) -> DataFrame:
     """Each dekad quote with the same-dekad weather of the station in season."""
     job = Job(spark, root, "seasonal_station_join")
     q = quotes(job).select("market", "item", "dekad_label", "anchor_d", "price")
-    spliced = wx.seasonal_station_join(q, rollup(job), TWO_STATION_MONTHS)
+    spliced = wx.seasonal_station_join(q, routed_rollup(job), TWO_STATION_MONTHS)
     return spliced.select(
         "market", "item", "dekad_label", "anchor_d", "price", "source_station", *wx.STATION_VARS
     )
@@ -136,22 +143,26 @@ def seasonal_station_join(spark: SparkSession, root: str) -> DataFrame:
 def station_handover_check(spark: SparkSession, root: str) -> DataFrame:
     """Quote rows per series and routed station, with and without that station's weather."""
     job = Job(spark, root, "station_handover_check")
-    spliced = wx.seasonal_station_join(quotes(job), rollup(job), TWO_STATION_MONTHS)
+    spliced = wx.seasonal_station_join(quotes(job), routed_rollup(job), TWO_STATION_MONTHS)
     return wx.station_handover_counts(spliced)
 
 
 def grid(job: Job, variables=wx.STATION_VARS, windows=wx.BANK_WINDOWS, lags=None,
-         keep_undefined: bool = False, bank: DataFrame | None = None) -> DataFrame:
-    """The window-and-lag grid over quotes after the cut-off year.
+         keep_undefined: bool = False, bank: DataFrame | None = None,
+         before_year: int | None = None) -> DataFrame:
+    """The window-and-lag grid over quotes after the cut-off year and, if given, before ``before_year``.
 
-    Rows are ordered by dekad within a series, so a dekad holding two
-    different quotes has no defined place and fails validation.
+    Identical quotes count once. Different quotes for one dekad all count,
+    ordered by their prices.
     """
-    q = dekad_series(quotes(job).filter(F.year("anchor_d") > GRID_AFTER_YEAR))
+    q = quotes(job).filter(F.year("anchor_d") > GRID_AFTER_YEAR)
+    if before_year is not None:
+        q = q.filter(F.year("anchor_d") < before_year)
+    q = dekad_series(q, validate=False)
     if bank is None:
         bank = wx.dekad_weather_bank(rollup(job), windows, variables)
     kwargs = {} if lags is None else {"lags": lags}
-    return window_lag_grid(q, bank, TWO_STATION_MONTHS, keep_undefined=keep_undefined, **kwargs)
+    return window_lag_grid(q, bank, TWO_STATION_MONTHS, order=("anchor_d", "price", "prev_year", "normal_price"), keep_undefined=keep_undefined, **kwargs)
 
 
 def weather_window_lag_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +200,7 @@ def dekad_temp_price_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_features(job: Job, spec: Mapping[str, tuple[int, int]]) -> DataFrame:
     series = dekad_series(quotes(job))
-    return dekad_weather_features(series, rollup(job), spec, TWO_STATION_MONTHS)
+    return dekad_weather_features(series, routed_rollup(job), spec, TWO_STATION_MONTHS)
 
 
 def dekad_weather_features_by_spec(spark: SparkSession, root: str) -> DataFrame:
@@ -213,11 +224,11 @@ def discovered_specs(series: DataFrame, g: DataFrame, fallback=WEATHER_SPEC) ->
 def dekad_weather_features_discovered(spark: SparkSession, root: str) -> DataFrame:
     """Weather features with each series' own best window and lag, found by the grid.
 
-    The bank is stored once and serves both the search and the features; the
-    search's winners feed the feature builder directly.
+    The bank is stored once and serves both the search and the features. The
+    search sees no quotes of the test year.
     """
     job = Job(spark, root, "dekad_weather_features_discovered")
-    bank = job.write(wx.dekad_weather_bank(rollup(job)), "bank")
+    bank = job.write(wx.dekad_weather_bank(routed_rollup(job)), "bank")
     series = dekad_series(quotes(job))
-    specs = job.write(discovered_specs(series, grid(job, bank=bank)), "specs")
+    specs = job.write(discovered_specs(series, grid(job, bank=bank, before_year=TEST_YEAR)), "specs")
     return dekad_weather_features_per_series(series, bank, specs, TWO_STATION_MONTHS)

@@ -8,6 +8,7 @@ folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -87,6 +88,12 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[master]
 
 
+def standing_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a table that runs over ``source`` continue, the same for each run."""
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/cropcast/standing/{name}/{key}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root.
 

@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -160,7 +162,7 @@ def test_calendar_scan_threshold(spark):
     assert [r["lag"] for r in scan.collect()] == [0]
 
 
-def test_calendar_scan_paths_agree(spark):
+def test_calendar_scan_matches_plain_pairs(spark):
     # Made-up daily prices that follow one station's temperature 3 days
     # earlier, with gaps, a second series, a station outside the routing and
     # a station-day reported twice with different values.
@@ -177,16 +179,17 @@ def test_calendar_scan_paths_agree(spark):
     w_df = spark.createDataFrame(weather, "station string, d date, temp_avg double")
     lags = list(range(0, 8))
     fanned = calendar_lag_scan(p_df, w_df, areas.THREE_STATION_MONTHS, lags=lags)
-    shifted = calendar_lag_scan(p_df, w_df, areas.THREE_STATION_MONTHS, lags=lags, broadcast_rows=0)
-    key = ["market", "item", "grade", "station", "lag"]
-    a = {tuple(r[k] for k in key): r for r in fanned.collect()}
-    b = {tuple(r[k] for k in key): r for r in shifted.collect()}
-    assert a.keys() == b.keys() and len(a) > 0
-    for k in a:
-        assert a[k]["n_rows"] == b[k]["n_rows"]
-        assert (a[k]["corr"] is None) == (b[k]["corr"] is None)
-        if a[k]["corr"] is not None:
-            assert abs(a[k]["corr"] - b[k]["corr"]) < 1e-9
+    pairs = {}
+    for _, _, g, d, price in prices:
+        st = areas.THREE_STATION_MONTHS[d.month]
+        for lag in lags:
+            pairs.setdefault((g, st, lag), []).extend(
+                (price, t) for s, wd, t in weather if s == st and wd == d - dt.timedelta(days=lag))
+    found = {(r["grade"], r["station"], r["lag"]): r for r in fanned.collect()}
+    assert found.keys() == {k for k, p in pairs.items() if len(p) >= 31}
+    for k, r in found.items():
+        assert r["n_rows"] == len(pairs[k])
+        assert abs(r["corr"] - np.corrcoef(*zip(*pairs[k]))[0, 1]) < 1e-9
     best = max((r for r in fanned.collect() if r["grade"] == "a"), key=lambda r: r["abs_corr"])
     assert best["lag"] == 3
 
