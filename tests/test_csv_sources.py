@@ -30,7 +30,8 @@ def test_mixed_encodings_read_the_same(spark, scratch):
         fh.write(("\ufeff" + text).encode("utf-8"))
     with open(f"{scratch}/c.csv", "wb") as fh:
         fh.write(text.encode("cp949"))
-    enc = cf.file_encodings(spark, [f"{scratch}/{n}.csv" for n in "abc"])
+    formats = cf.file_formats(spark, [f"{scratch}/{n}.csv" for n in "abc"])
+    enc = {file: encoding for file, (encoding, _) in formats.items()}
     assert sorted(enc.values()) == ["MS949", "UTF-8", "UTF-8"]
     df = cf.read_csv_any_encoding(spark, [f"{scratch}/{n}.csv" for n in "abc"], SCHEMA)
     got = sorted((r["station"], r["value"]) for r in df.collect() if r["value"] is not None)
@@ -71,3 +72,14 @@ def test_station_files_are_stamped_from_their_first_day(spark, scratch):
     got = stamp_station_metadata(df).select("station", "region", "d").collect()
     assert {(r["station"], r["region"]) for r in got} == {("해남", "해남군"), ("대관령", "평창군")}
     assert len(got) == 4
+
+
+def test_files_differ_in_encoding_column_order_and_columns(spark, scratch):
+    files = {"해남 1.csv": ("utf-8-sig", "value,station\n1.5,해남\n"), "b.csv": ("cp949", "station,value\n춘천,2\n"), "c d.csv": ("utf-8", "station\n대관령\n")}
+    for name, (encoding, text) in files.items():
+        with open(f"{scratch}/{name}", "w", encoding=encoding) as file:
+            file.write(text)
+    rows = cf.read_csv_any_encoding(spark, scratch, SCHEMA).collect()
+    assert sorted((r["station"], r["value"]) for r in rows) == [("대관령", None), ("춘천", 2.0), ("해남", 1.5)]
+    one = cf.read_csv(spark, f"{scratch}/해남 1.csv", SCHEMA).first()
+    assert tuple(one) == ("해남", 1.5)
