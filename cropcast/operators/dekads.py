@@ -144,13 +144,15 @@ def price_change(series: DataFrame) -> DataFrame:
     )
 
 
-def dekad_price_features(series: DataFrame) -> DataFrame:
+def dekad_price_features(series: DataFrame, target_date: bool = False) -> DataFrame:
     """Target (next dekad's price) and twelve price features per dekad row.
 
     Missing previous-year and normal prices take the row's price; rows with a
     null target or feature are dropped only after all features are built.
+    ``target_date`` adds the anchor date of the target's dekad as ``target_d``.
     """
     w = ordered(DEKAD_SERIES, "anchor_d")
+    dated = [F.lead("anchor_d", 1).over(w).alias("target_d")] if target_date else []
     base = with_carried_change(series, DEKAD_SERIES, "anchor_d", "price").select(
         *DEKAD_SERIES, "dekad_label", "anchor_d", "price", "change",
         F.coalesce("prev_year", "price").alias("prev_year"),
@@ -169,7 +171,7 @@ def dekad_price_features(series: DataFrame) -> DataFrame:
         ratio("price", F.col("prev_year") + 1).alias("ratio_prev_year"),
         ratio("price", F.col("normal_price") + 1).alias("ratio_normal"),
         sin.alias("month_sin"), cos.alias("month_cos"),
-        "prev_year", "normal_price",
+        "prev_year", "normal_price", *dated,
     )
     return feats.na.drop(subset=["target", *DEKAD_PRICE_FEATURES])
 

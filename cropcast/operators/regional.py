@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropcast.functions import calendar as cal
-from cropcast.functions.areas import MAIN_AREAS, classify_origin
+from cropcast.functions.areas import CHUNCHEON, DAEGWALLYEONG, HAENAM, MAIN_AREAS, classify_origin
 from cropcast.functions.stats import printed_number
 from cropcast.operators.correlation import top_k
 from cropcast.operators.dedupe import latest_per_key
+from cropcast.operators.weather import STATION_VARS
 
 TRADE_COLS = (
     "trade_id", "d", "market", "item", "province", "city", "grade", "volume", "ingested_at",
@@ -27,6 +28,11 @@ CROP_SEASONS: dict[str, str] = {
     "노지겨울배추": cal.WINTER,
 }
 
+# Share column of each main area, whose weather station has the area's name.
+AREA_SHARES: dict[str, str] = {
+    "share_haenam": HAENAM, "share_daegwallyeong": DAEGWALLYEONG, "share_chuncheon": CHUNCHEON,
+}
+
 # Province label of the national total row of the production table.
 TOTAL_ROW = "계"
 
@@ -38,12 +44,15 @@ def origin_area_counts(trades: DataFrame) -> DataFrame:
     )
 
 
-def monthly_area_volume(trades: DataFrame, areas: Sequence[str] = MAIN_AREAS) -> DataFrame:
-    """Traded volume and rows per month of year and main producing area, all years pooled."""
-    tagged = trades.select(F.month("d").alias("mon"), classify_origin("city").alias("area"), "volume")
+def monthly_area_volume(trades: DataFrame, areas: Sequence[str] = MAIN_AREAS, by: Sequence[str] = ()) -> DataFrame:
+    """Traded volume and rows per month of year and main producing area, all years pooled.
+
+    ``by`` names columns that are kept apart.
+    """
+    tagged = trades.select(*by, F.month("d").alias("mon"), classify_origin("city").alias("area"), "volume")
     return (
         tagged.filter(F.col("area").isin(*areas))
-        .groupBy("mon", "area")
+        .groupBy(*by, "mon", "area")
         .agg(
             F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total_volume"),
             F.count(F.lit(1)).alias("n_rows"),
@@ -59,6 +68,42 @@ def area_month_share(monthly: DataFrame) -> DataFrame:
     )
 
 
+def supply_shares(volumes: DataFrame, areas: Mapping[str, str] = AREA_SHARES) -> DataFrame:
+    """Each main area's share of an item's volume by month of year, one column per area.
+
+    An area without a positive volume counts as 0; months without any positive
+    volume are left out.
+    """
+    held = [F.greatest(F.coalesce(F.sum(F.when(F.col("area") == area, F.col("total_volume"))), F.lit(0.0)),
+                       F.lit(0.0)).alias(share) for share, area in areas.items()]
+    total = sum((F.col(share) for share in areas), F.lit(0.0))
+    return volumes.groupBy("item", "mon").agg(*held).filter(total > 0).select(
+        "item", "mon", *[(F.col(share) / total).alias(share) for share in areas])
+
+
+def supply_weighted_weather(
+    shares: DataFrame, rollup: DataFrame, areas: Mapping[str, str] = AREA_SHARES,
+    measures: Sequence[str] = STATION_VARS,
+) -> DataFrame:
+    """Per item and dekad, the areas' station weather weighted by their share of the month's supply.
+
+    A station without a value is left out of that measure's mean, which is null
+    when no station with a share has one.
+    """
+    by_dekad = rollup.filter(F.col("station").isin(*areas.values())).groupBy("dekad_label", "anchor_d").agg(*[
+        F.max(F.when(F.col("station") == area, F.col(m))).alias(f"{m}_{share}")
+        for share, area in areas.items() for m in measures])
+
+    def weighted(m: str):
+        used = [(F.col(share), F.col(f"{m}_{share}")) for share in areas]
+        total = sum((F.coalesce(s * v, F.lit(0.0)) for s, v in used), F.lit(0.0))
+        weight = sum((F.when(v.isNotNull(), s).otherwise(0.0) for s, v in used), F.lit(0.0))
+        return F.try_divide(total, weight).alias(m)
+
+    return by_dekad.withColumn("mon", F.month("anchor_d")).join(shares, "mon").select(
+        "item", "dekad_label", "anchor_d", *areas, *[weighted(m) for m in measures])
+
+
 def season_grade_matrix(trades: DataFrame) -> DataFrame:
     """Volume by season, origin province and grade, with empty cells as 0.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropcast.functions import calendar as cal
-from cropcast.functions.areas import station_for_month
+from cropcast.functions.areas import station_for_month, stations_of
 from cropcast.functions.stats import trimmed
 from cropcast.operators.dedupe import ValidationError, conflicting_keys
 from cropcast.operators.series import ordered
@@ -27,6 +27,7 @@ BANK_WINDOWS = tuple(range(1, 31))
 # Measures of the station-id feed and the windows of their trailing totals.
 REGIONAL_MEASURES = ("temp_avg", "rain", "sunshine", "radiation")
 CUMULATIVE_WINDOWS = (7, 14, 30, 60, 90, 120)
+CUMULATIVE_COLS = tuple(f"{m}_{n}" for m in REGIONAL_MEASURES for n in CUMULATIVE_WINDOWS)
 
 
 def split_station_dates(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -219,27 +220,46 @@ def cumulative_weather(
     measures: Sequence[str] = REGIONAL_MEASURES,
     windows: Sequence[int] = CUMULATIVE_WINDOWS,
 ) -> DataFrame:
-    """Trailing totals over the current and up to n-1 earlier rows, per station.
+    """The totals of :func:`cumulative_weather_wide` in long form.
 
-    Temperature is a plain sum with no base value. Long form: one row per
-    station, day, measure and window.
+    One row per station, day, measure and window; rows are stacked only after
+    the windows, so the shuffle moves each station day once.
     """
-    long = clean.select(
-        "station", "d",
-        F.explode(F.array(*[
-            F.struct(F.lit(m).alias("measure"), F.col(m).alias("x")) for m in measures
-        ])).alias("u"),
-    ).select("station", "d", "u.measure", "u.x")
-    w = ordered(["station", "measure"], "d")
     cells = F.array(*[
-        F.struct(F.lit(n).alias("n"), F.sum("x").over(w.rowsBetween(-(n - 1), 0)).alias("value"))
-        for n in windows
+        F.struct(F.lit(m).alias("measure"), F.lit(n).alias("n"), F.col(f"{m}_{n}").alias("value"))
+        for m in measures for n in windows
     ])
-    return (
-        long.select("station", "d", "measure", cells.alias("_cells"))
-        .select("station", "d", "measure", F.explode("_cells").alias("c"))
-        .select("station", "d", "measure", "c.n", "c.value")
-    )
+    wide = cumulative_weather_wide(clean, measures, windows)
+    return wide.select("station", "d", F.explode(cells).alias("c")).select("station", "d", "c.measure", "c.n", "c.value")
+
+
+def cumulative_weather_wide(
+    clean: DataFrame,
+    measures: Sequence[str] = REGIONAL_MEASURES,
+    windows: Sequence[int] = CUMULATIVE_WINDOWS,
+) -> DataFrame:
+    """Trailing totals over the current and up to n-1 earlier rows, per station.
+
+    Temperature is a plain sum with no base value. Column ``<measure>_<n>``
+    holds the total over n rows.
+    """
+    w = ordered(["station"], "d")
+    return clean.select("station", "d", *[
+        F.sum(m).over(w.rowsBetween(-(n - 1), 0)).alias(f"{m}_{n}") for m in measures for n in windows
+    ])
+
+
+def join_season_totals(rows: DataFrame, clean: DataFrame, station_by_month: Mapping[int, str]) -> DataFrame:
+    """Rows with a day ``d``, each with that day's trailing totals of the station in season.
+
+    Totals are taken within a station before the match, so the first days of a
+    season hold the new station's own past. Where the station has no row for
+    the day the totals are null and the row stays. Other stations aren't read.
+    """
+    used = clean.filter(F.col("station").isin(*stations_of(station_by_month)))
+    totals = cumulative_weather_wide(used).withColumnRenamed("station", "source_station")
+    routed = rows.withColumn("source_station", station_for_month(F.month("d"), station_by_month))
+    return routed.join(totals, ["source_station", "d"], "left")
 
 
 def station_key(station: str = "station") -> F.Column:

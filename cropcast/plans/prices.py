@@ -14,8 +14,9 @@ from cropcast.functions.areas import THREE_STATION_MONTHS
 from cropcast.operators import market as mk
 from cropcast.operators.correlation import calendar_lag_scan, top_k
 from cropcast.operators.decompose import seasonal_decompose
-from cropcast.operators.weather import trim_station
+from cropcast.operators.weather import CUMULATIVE_COLS, join_season_totals, require_one_row_per_station_day, trim_station
 from cropcast.plans.common import Job
+from cropcast.plans.weather import cleaned_regional
 
 SERIES = list(mk.PRICE_SERIES)
 TRAIN_START, TRAIN_END = "2018-01-01", "2024-12-31"
@@ -152,6 +153,20 @@ def daily_forecast_features(spark: SparkSession, root: str) -> DataFrame:
     return daily_features(Job(spark, root, "daily_forecast_features"))
 
 
+def features_with_weather(job: Job, station_by_month=THREE_STATION_MONTHS) -> DataFrame:
+    """The daily features, each row with the trailing weather totals of the station in season."""
+    clean = cleaned_regional(job)
+    require_one_row_per_station_day(clean)
+    joined = join_season_totals(daily_features(job), clean, station_by_month)
+    return joined.select(*SERIES, "d", "source_station", "target", *mk.DAILY_FEATURES, *CUMULATIVE_COLS)
+
+
+def daily_features_with_weather(spark: SparkSession, root: str) -> DataFrame:
+    """The training table of daily forecasts that use weather, stored."""
+    job = Job(spark, root, "daily_features_with_weather")
+    return job.write(features_with_weather(job), "training_table")
+
+
 def forecast_split_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each daily feature row labelled train (2018-2024), test (2025) or none."""
     job = Job(spark, root, "forecast_split_labels")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropcast.operators import regional as rg
 from cropcast.plans.common import Job
+from cropcast.plans.weather import rollup
 from cropcast.session import standing_folder
 from cropcast.sources.snapshots import latest_version, write_version
 
@@ -26,6 +27,13 @@ def seasonal_origin_trade_profile(spark: SparkSession, root: str) -> DataFrame:
     return rg.area_month_share(rg.monthly_area_volume(job.table("origin_trades")))
 
 
+def supply_weighted_weather(spark: SparkSession, root: str) -> DataFrame:
+    """The dekad weather behind each item's supply, by its areas' shares of the month's volume."""
+    job = Job(spark, root, "supply_weighted_weather")
+    shares = rg.supply_shares(rg.monthly_area_volume(job.table("origin_trades"), by=["item"]))
+    return rg.supply_weighted_weather(shares, rollup(job))
+
+
 def season_grade_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Traded volume by season, origin province and grade, empty cells 0."""
     return rg.season_grade_matrix(Job(spark, root, "season_grade_matrix").table("origin_trades"))
