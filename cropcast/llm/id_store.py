@@ -50,9 +50,10 @@ def _mix(keys: np.ndarray, seed: int | np.ndarray) -> np.ndarray:
 def perfect_hash(keys: np.ndarray) -> np.ndarray:
     """Seeds that send n distinct keys to the slots 0 to n-1, one key each.
 
-    Keys are dealt into about n/2 buckets. The fullest buckets come first and
-    try seeds until all their keys fall on free slots; a bucket of one key
-    takes any slot left, written as -slot - 1.
+    Keys are dealt into about n/2 buckets. The fullest buckets come first; all
+    of one size try a seed together, and those whose keys fall on free slots
+    that no bucket before them claims are done. A bucket of one key takes any
+    slot left, written as -slot - 1.
     """
     n = len(keys)
     seeds = np.zeros(n // 2 + 1, np.int64)
@@ -61,21 +62,20 @@ def perfect_hash(keys: np.ndarray) -> np.ndarray:
     sizes = np.bincount(bucket, minlength=len(seeds))
     starts = np.cumsum(sizes) - sizes
     free = np.ones(n, bool)
-    singles = []
-    for b in np.argsort(-sizes, kind="stable"):
-        own = keys[order[starts[b] : starts[b] + sizes[b]]]
-        if len(own) < 2:
-            singles.extend([b] * len(own))
-            continue
-        seed = 1
-        while True:
-            slots = _mix(own, seed) % np.uint64(n)
-            if free[slots].all() and len(set(slots.tolist())) == len(own):
-                break
+    for size in range(sizes.max(), 1, -1):
+        waiting, seed = np.flatnonzero(sizes == size), 0
+        own = keys[order[starts[waiting][:, None] + np.arange(size)]]
+        while len(waiting):
             seed += 1
-        free[slots] = False
-        seeds[b] = seed
-    seeds[singles] = -np.flatnonzero(free) - 1
+            slots = (_mix(own, seed) % np.uint64(n)).astype(np.int64)
+            claimed, claims = np.unique(slots, return_index=True)
+            won = np.zeros(slots.size, bool)
+            won[claims] = free[claimed]
+            done = won.reshape(slots.shape).all(axis=1)
+            free[slots[done]] = False
+            seeds[waiting[done]] = seed
+            waiting, own = waiting[~done], own[~done]
+    seeds[sizes == 1] = -np.flatnonzero(free) - 1
     return seeds
 
 
