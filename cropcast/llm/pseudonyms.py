@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-SECRET = r"""(?i:token|secret|password|api[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?[0-9A-Za-z_+/=-]{16,256}"""
+#: A secret starts with 16 plain characters, or with a dot and a digit among them, and ends before a gap, quote or bracket.
+SECRET = (r"""(?i:token|secret|password|api[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?"""
+          r"(?:[0-9A-Za-z_+/=-]{16}|(?=[A-Za-z_+/=.-]{0,15}\d)[0-9A-Za-z_+/=.-]{16})"
+          r"(?:[0-9A-Za-z_+/=.~!#$%*:?@^-]*[0-9A-Za-z_+/=-])?")
 PHONE = r"\+\d{1,3}[ .-]\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}" + END
 ADDRESS = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?[\p{L}\p{N}])"
 DATE = START + r"(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])" + END
@@ -27,7 +30,7 @@ ROUNDS = 8
 DATE_SPAN = (21, 487)
 
 
-def _keyed(key: str, kind: str, *parts: Column) -> Column:
+def _keyed(key: str, kind: str | Column, *parts: Column) -> Column:
     """Hex digits of a keyed hash."""
     return F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(kind), *(p.cast("string") for p in parts)), 256)
 
@@ -112,11 +115,13 @@ def _email(found: Column, key: str) -> Column:
 
 
 def _secret(found: Column, key: str) -> Column:
-    value = F.regexp_extract(found, r"[0-9A-Za-z_+/=-]{16,256}$", 0)
-    length = F.length(value)
-    new = F.concat(*(_keyed(key, f"secret {i}", F.lower(value)) for i in range(4)))
-    name = F.substring(found, F.lit(1), F.length(found) - length)
-    return F.concat(name, F.substring(F.when(F.upper(value) == value, F.upper(new)).otherwise(new), F.lit(1), length))
+    name = F.regexp_extract(found, r"""^[^:=]*[:=]\s*["']?""", 0)
+    value = F.substring(found, F.length(name) + 1, F.length(found))
+    first = _keyed(key, "secret 0", F.lower(value))
+    more = F.transform(F.sequence(F.lit(1), F.floor(F.length(value) / 64).cast("int") + 1),
+                       lambda i: _keyed(key, F.concat(F.lit("secret "), i.cast("string")), first))
+    new = F.concat(first, F.array_join(more, ""))
+    return F.concat(name, F.substring(F.when(F.upper(value) == value, F.upper(new)).otherwise(new), F.lit(1), F.length(value)))
 
 
 def pseudonymize(text: Column, key: str) -> Column:
@@ -129,8 +134,8 @@ def pseudonymize(text: Column, key: str) -> Column:
     logs as safe as the key.
     """
     def replaced(found: Column) -> Column:
-        return (F.when(found.contains("@"), _email(found, key))
-                .when(found.rlike("[:=]"), _secret(found, key))
+        return (F.when(found.rlike("[:=]"), _secret(found, key))
+                .when(found.contains("@"), _email(found, key))
                 .when(found.startswith("+"), _phone(found, key))
                 .when(found.contains("."), _address(found, key))
                 .when(found.rlike(r"^\d{4}-\d\d-\d\d$"), _date(found, key))
