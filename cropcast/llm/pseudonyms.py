@@ -9,6 +9,8 @@ range and get a keyed hash in their format.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,32 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9
 SECRET = (r"""(?i:token|secret|password|api[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?"""
           r"(?:[0-9A-Za-z_+/=-]{16}|(?=[A-Za-z_+/=.-]{0,15}\d)[0-9A-Za-z_+/=.-]{16})"
           r"(?:[0-9A-Za-z_+/=.~!#$%*:?@^-]*[0-9A-Za-z_+/=-])?")
-PHONE = r"\+\d{1,3}[ .-]\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}" + END
 ADDRESS = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?[\p{L}\p{N}])"
-DATE = START + r"(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])" + END
+
+#: Twelve names each, by language and length.
+MONTHS = (
+    "January February March April May June July August September October November December "
+    "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec "
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember "
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre "
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre").split()
+MONTH = "(?iu:" + "|".join(sorted(set(MONTHS), key=lambda name: (-len(name), name))) + r")(?!\p{L})"
+_Y, _M, _D = r"(?:1[89]|2[01])\d\d", r"(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
+_NUMERIC = "|".join(f"{_Y}{s}{_M}{s}{_D}|(?:{_D}{s}{_M}|{_M}{s}{_D}){s}{_Y}" for s in ("-", "/", r"\. ?"))
+DATE = (START + rf"(?:(?:{_NUMERIC}|{_D}(?:st|nd|rd|th|er|\.|º)?(?: of| de)? {MONTH}\.?,?(?: del?)? {_Y}"
+        rf"|(?=\p{{L}}{{3,10}}\.? \d){MONTH}\.? {_D}(?:st|nd|rd|th)?,? {_Y})(?:(?=T\d)|{END})|{_Y}년 ?{_M}월 ?{_D}일)")
+
+#: Calling codes of countries, and how many digits follow where that is fixed.
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_GAP = r"[ \xa0./()-]{0,2}"
+_ABROAD = (rf"(?:(?:[17](?:{_GAP}\d){{10}}|(?:27|3[134]|4[18]|6[16]|351|380|420)(?:{_GAP}\d){{9}}|(?:4[57]|65|852)(?:{_GAP}\d){{8}}){END}"
+           rf"|[1-9](?:(?! (?:{ADDRESS}|{DATE})){_GAP}\d){{7,14}}{END})")
+#: With a country's code, or in its own country with an area code: (504) 555-2652 or 030 1234567.
+PHONE = (rf"\+{_ABROAD}|{START}(?=00\d{{1,3}}[ .(-])00{_ABROAD}"
+         rf"|(?<!\d[.-]){START}(?:(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{{4}}(?![.-]\d)"
+         rf"|0[1-9](?:[ .-]\d\d){{4}}|(?=\(?\d{{2,5}}[ )/-])\(?0[1-9](?:(?! (?:{ADDRESS}|{DATE})){_GAP}\d){{7,9}}){END}")
 CARD = START + r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})" + END
-PRIVATE = "|".join((SECRET, EMAIL, PHONE, ADDRESS, DATE, CARD))
+PRIVATE = "|".join((SECRET, EMAIL, ADDRESS, DATE, PHONE, CARD))
 #: Any text that holds private data matches this too, and it is quick to look for.
 HINT = r"[@:=]|\d\D{0,3}\d\D{0,3}\d"
 ROUNDS = 8
@@ -88,9 +111,10 @@ def _card(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    country = F.regexp_extract(found, r"^\+\d+.", 0)
-    own = F.substring(found, F.length(country) + 1, F.length(found))
-    return F.concat(country, _refill(own, permute_digits(F.regexp_replace(own, r"\D", ""), key, "phone")))
+    """The country's code and a leading 0 stay, so a number has one pseudonym with and without them."""
+    prefix = F.regexp_extract(found, rf"^(?:(?:\+|00){COUNTRY}(?:[ .-]?\(0\))?|\(?0|1)", 0)
+    own = F.substring(found, F.length(prefix) + 1, F.length(found))
+    return F.concat(prefix, _refill(own, permute_digits(F.regexp_replace(own, r"\D", ""), key, "phone")))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -102,12 +126,46 @@ def _address(found: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p < 256), F.array_join(octets, ".")).otherwise(found)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _date(found: Column, key: str) -> Column:
-    first = F.lit("1600-01-01").cast("date")
-    day = F.datediff(found.try_cast("date"), first)
-    size = DATE_SPAN[0] * DATE_SPAN[1]
-    moved = day - day % size + permute(day % size, F.lit(DATE_SPAN[0]), F.lit(DATE_SPAN[1]), key, "date")
-    return F.coalesce(F.date_add(first, moved.cast("int")).cast("string"), found)
+    """A date in the same notation; of two numbers before a year the first is the day, unless the second can't be a month."""
+    first, names = F.lit("1600-01-01").cast("date"), F.array(*map(F.lit, MONTHS))
+    month = F.regexp_extract(found, MONTH, 0)
+    at = F.array_position(F.transform(names, F.lower), F.lower(month)).cast("int") - 1
+    numeric = F.when(at < 0, found).otherwise(F.regexp_replace(found, MONTH, (at % 12 + 1).cast("string")))
+
+    def written(read: Column) -> Column:
+        parts, gaps, at = read["parts"], read["gaps"], read["at"]
+        order = (F.when(F.length(parts[0]) == 4, F.lit("ymd"))
+                 .when(found.rlike(r"^\p{L}") | ((at < 0) & (parts[1].cast("int") > 12)), "mdy").otherwise("dmy"))
+        part = lambda letter: F.lpad(F.element_at(parts, F.instr(order, letter)), 2, "0")
+        year = F.element_at(parts, F.instr(order, "y"))
+        day = F.datediff(F.concat_ws("-", year, part("m"), part("d")).try_cast("date"), first)
+        size = DATE_SPAN[0] * DATE_SPAN[1]
+        moved = day - day % size + permute(day % size, F.lit(DATE_SPAN[0]), F.lit(DATE_SPAN[1]), key, "date")
+        short = F.exists(parts, lambda p: F.length(p) == 1)
+
+        def put(new: Column) -> Column:
+            name = F.element_at(names, at - at % 12 + F.month(new))
+            cased = F.when(F.upper(read["month"]) == read["month"], F.upper(name)).when(
+                F.lower(read["month"]) == read["month"], F.lower(name)).otherwise(F.initcap(name))
+            number = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+            fields = F.transform(F.split(order, ""), lambda letter: F.when(letter == "y", F.year(new).cast("string")).when(
+                letter == "d", number(F.day(new))).when(at < 0, number(F.month(new))).otherwise(cased))
+            ending = F.when(F.day(new).isin(1, 21, 31), "st").when(F.day(new).isin(2, 22), "nd").when(
+                F.day(new).isin(3, 23), "rd").otherwise("th")
+            text = F.array_join(F.zip_with(gaps, fields, lambda gap, field: F.concat(gap, F.coalesce(field, F.lit("")))), "")
+            return F.when(new.isNotNull(), F.regexp_replace(text, F.lit(r"(?<=\d)(?:st|nd|rd|th)"), ending))
+
+        return _let(F.date_add(first, moved.cast("int")), put)
+
+    read = F.struct(F.regexp_extract_all(numeric, F.lit(r"\d+"), 0).alias("parts"), F.split(numeric, r"\d+").alias("gaps"),
+                    at.alias("at"), month.alias("month"))
+    return F.coalesce(_let(read, written), found)
 
 
 def _email(found: Column, key: str) -> Column:
@@ -129,16 +187,18 @@ def pseudonymize(text: Column, key: str) -> Column:
 
     The same value gets the same pseudonym in every text under one ``key``.
     Numbers that only look private (a card number with a wrong check digit, an
-    IP address beyond 255, 30 February) stay, as does all other text. Null
-    stays null. The key becomes part of the query plan, so keep plans and event
+    IP address beyond 255, 30 February) stay, as does all other text. So do
+    phone numbers that nothing tells from other numbers: digits in one run
+    without a plus sign, and numbers without an area code; and dates without a
+    year of four digits or without separators. Null stays null. The key becomes part of the query plan, so keep plans and event
     logs as safe as the key.
     """
     def replaced(found: Column) -> Column:
         return (F.when(found.rlike("[:=]"), _secret(found, key))
                 .when(found.contains("@"), _email(found, key))
-                .when(found.startswith("+"), _phone(found, key))
-                .when(found.contains("."), _address(found, key))
-                .when(found.rlike(r"^\d{4}-\d\d-\d\d$"), _date(found, key))
+                .when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(found, key))
+                .when(found.rlike(f"^(?:{DATE})$"), _date(found, key))
+                .when(found.rlike(f"^(?:{PHONE})$"), _phone(found, key))
                 .otherwise(_card(found, key)))
 
     new = F.transform(F.regexp_extract_all(text, F.lit(PRIVATE), 0), replaced)
