@@ -3,14 +3,17 @@
 Text compresses better with a dictionary of text like it. Two dictionaries are
 built from good and from bad labelled texts, and two more from the texts'
 outlines, in which runs of letters or digits shrink to one character, so that
-layout and punctuation count by themselves. How much smaller each text gets
-with the good than with the bad dictionary, relative to its size without any,
-is turned into a probability by logistic regression.
+layout and punctuation count by themselves. How much smaller a text gets with
+the good than with the bad dictionary, relative to its size without any, is
+turned into a probability by logistic regression. A dictionary saves a bounded
+number of bytes, so texts are compressed in blocks, each with the dictionaries
+anew, and long texts show as much of a difference as short ones.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,8 +26,9 @@ from pyspark.sql import functions as F
 
 LEVEL = 3
 DICTIONARY_BYTES = 32_768
-#: From each labelled text, so much goes into a dictionary's training set.
-EXCERPT_BYTES = 4_000
+BLOCK_CHARS = 4_000
+#: A labelled text that is longer is learned from by so many of its blocks, picked by hash.
+LEARNED_BLOCKS = 16
 #: a, A or 0 for letters, capitals and digits; bytes of non-ASCII letters count as letters.
 OUTLINE = bytes(ord("a") if i >= 128 else ord(re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", chr(i)))))
                 for i in range(256))
@@ -65,22 +69,40 @@ def _compressors(dictionaries: tuple[bytes, ...]) -> list[Callable[[bytes], byte
 _plain = zstandard.ZstdCompressor(level=LEVEL).compress
 
 
-def _sizes(text: str, dictionaries: tuple[bytes, ...]) -> list[float]:
-    """For a text and its outline: the difference between the dictionaries, and how far it compresses without."""
-    good, bad, good_outline, bad_outline = _compressors(dictionaries)
-    data = text.encode("utf-8", "replace")
-    lines, length = outline(data), max(len(data), 1)
-    plain, plain_outline = len(_plain(data)), len(_plain(lines))
-    return [(len(bad(data)) - len(good(data))) / plain, (len(bad_outline(lines)) - len(good_outline(lines))) / plain_outline,
-            plain / length, plain_outline / length, np.log1p(length)]
+def _blocks(text: str) -> list[str]:
+    return [text[at : at + BLOCK_CHARS] for at in range(0, len(text), BLOCK_CHARS)] or [""]
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
-    excerpts = [t[:EXCERPT_BYTES] for t in texts if t]
+def _sizes(text: str, dictionaries: tuple[bytes, ...]) -> list[float]:
+    """For a text and its outline: the difference between the dictionaries, and how far it compresses without.
+
+    All are means over the text's blocks; the length counts up to one block.
+    """
+    good, bad, good_outline, bad_outline = _compressors(dictionaries)
+    total = np.zeros(5)
+    for block in _blocks(text):
+        data = block.encode("utf-8", "replace")
+        lines = outline(data)
+        total += (len(bad(data)) - len(good(data)), len(bad_outline(lines)) - len(good_outline(lines)),
+                  len(_plain(data)), len(_plain(lines)), len(data))
+    difference, outline_difference, plain, plain_outline, length = total
+    return [difference / plain, outline_difference / plain_outline, plain / max(length, 1), plain_outline / max(length, 1),
+            np.log1p(min(len(text), BLOCK_CHARS))]
+
+
+def excerpt(text: str) -> str:
+    """The text, or LEARNED_BLOCKS of its blocks from anywhere in it, in their order."""
+    blocks = _blocks(text)
+    picked = sorted(range(len(blocks)), key=lambda i: (zlib.crc32(blocks[i].encode("utf-8", "replace")), i))[:LEARNED_BLOCKS]
+    return "".join(blocks[i] for i in sorted(picked))
+
+
+def _dictionary(pieces: list[bytes]) -> bytes:
+    pieces = [piece for piece in pieces if piece]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, excerpts, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, level=LEVEL).as_bytes()
     except zstandard.ZstdError:  # too few texts to choose from: they are the dictionary
-        return b"".join(excerpts)[-DICTIONARY_BYTES:] or b" " * 8
+        return b"".join(pieces)[-DICTIONARY_BYTES:] or b" " * 8
 
 
 def _regression(values: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -108,22 +130,26 @@ def fit(texts: list[str], labels: list[int]) -> Model:
     if min(y[::2].sum(), y[1::2].sum(), (1 - y[::2]).sum(), (1 - y[1::2]).sum()) < 1:
         rate = (y.sum() + 1) / (len(y) + 2)
         return Model((), (float(np.log(rate / (1 - rate))),))
-    data = [t.encode("utf-8", "replace") for t in texts[::2]]
-    by_label = [[t for t, good in zip(data, labels[::2]) if good == label] for label in (1, 0)]
+    by_label = [[block.encode("utf-8", "replace") for t, good in zip(texts[::2], labels[::2]) if good == label for block in _blocks(t)[:1]]
+                for label in (1, 0)]
     dictionaries = tuple(_dictionary(view) for view in (*by_label, *([outline(t) for t in own] for own in by_label)))
     return Model(dictionaries, _regression(np.array([_sizes(t, dictionaries) for t in texts[1::2]]), y[1::2]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 8_000, most_chars: int = 200_000) -> Model:
+def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 8_000) -> Model:
     """Fit on ``docs`` (doc_id, text) as ``labels`` (doc_id, quality) mark them.
 
     The driver sees at most ``most_labels`` labelled texts, chosen by a hash of
-    their doc_id, none longer than ``most_chars`` characters.
+    their doc_id, and of each very long one an excerpt.
     """
+    @F.pandas_udf("string")
+    def excerpts(texts: pd.Series) -> pd.Series:
+        return texts.map(excerpt)
+
     chosen = labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").orderBy(
         F.xxhash64("doc_id"), "doc_id", "quality").limit(most_labels)
-    rows = docs.select("doc_id", "text").filter(F.length("text") <= most_chars).join(F.broadcast(chosen), "doc_id")
-    known = sorted(rows.select(F.xxhash64("doc_id"), "text", "quality").limit(most_labels).collect())
+    rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
+    known = sorted(rows.select(F.xxhash64("doc_id"), excerpts("text"), "quality").limit(most_labels).collect())
     return fit([r[1] for r in known], [r[2] for r in known])
 
 
