@@ -130,7 +130,7 @@ def fit(texts: list[str], labels: list[int]) -> Model:
     if min(y[::2].sum(), y[1::2].sum(), (1 - y[::2]).sum(), (1 - y[1::2]).sum()) < 1:
         rate = (y.sum() + 1) / (len(y) + 2)
         return Model((), (float(np.log(rate / (1 - rate))),))
-    by_label = [[block.encode("utf-8", "replace") for t, good in zip(texts[::2], labels[::2]) if good == label for block in _blocks(t)[:1]]
+    by_label = [[block.encode("utf-8", "replace") for t, good in zip(texts[::2], labels[::2]) if good == label for block in _blocks(t)]
                 for label in (1, 0)]
     dictionaries = tuple(_dictionary(view) for view in (*by_label, *([outline(t) for t in own] for own in by_label)))
     return Model(dictionaries, _regression(np.array([_sizes(t, dictionaries) for t in texts[1::2]]), y[1::2]))
