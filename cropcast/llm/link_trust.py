@@ -18,6 +18,11 @@ from cropcast.sources.sinks import write_parquet
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The host of each link or embedded file with an address of its own.
 LINKED_HOST = r"""(?i)\b(?:href|src)\s*=\s*["']?(?:https?:)?//([^/"'?#\s>:]+)"""
+#: IP addresses and names with empty parts have no domain above them.
+NO_DOMAIN = r"^[\d.:]+$|^\.|\.\.|\.$"
+#: Domains such as co.uk, below which anyone can have a name, join no hosts.
+SHARED_DOMAIN = r"^(?:ac|co|com|edu|go|gov|ne|net|or|org|re)\.[a-z]{2}$"
+LONGEST_HOST = 253
 DAMPING = 0.85
 ROUNDS = 12
 STORE_EVERY = 4
@@ -50,12 +55,20 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Edges between hosts of ``pages`` (host, html): a, b and weight.
 
     A host links to those that its pages link to, by number of links. A host
-    and the domain above it count as linked both ways, as one owner runs both.
+    and the domain above it count as linked both ways, as one owner runs both,
+    and so do that domain and the next one, whether they have pages or not.
     """
     linked = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINKED_HOST), 1)).alias("to")).groupBy(
         F.col("host").alias("a"), F.translate("to", UPPER, LOWER).alias("b")).agg(F.count("*").cast("double").alias("weight"))
-    above = pages.select("host").distinct().select("host", F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("above"))
-    owned = above.filter("above != ''").select(
+    linked = write_parquet(linked, f"{run_folder(pages.sparkSession, 'host_links')}/linked")
+    hosts = pages.select("host").union(linked.select("b")).distinct().filter(
+        (F.length("host") <= LONGEST_HOST) & ~F.col("host").rlike(NO_DOMAIN))
+    labels = F.split("host", r"\.")
+    domain = lambda start: F.array_join(F.slice(labels, start, F.size(labels)), ".")
+    steps = F.transform(F.sequence(F.lit(1), F.size(labels) - 2), lambda i: F.struct(domain(i).alias("host"), domain(i + 1).alias("above")))
+    above = hosts.filter(F.size(labels) > 2).select(F.explode(steps).alias("s")).select("s.*").filter(
+        ~F.col("above").rlike(SHARED_DOMAIN)).distinct()
+    owned = above.select(
         F.explode(F.array(F.struct(F.col("host").alias("a"), F.col("above").alias("b")),
                           F.struct(F.col("above").alias("a"), F.col("host").alias("b")))).alias("e"))
     edges = linked.union(owned.select("e.a", "e.b", F.lit(1.0)))

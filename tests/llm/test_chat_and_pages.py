@@ -70,3 +70,12 @@ def test_pages_are_judged_by_rule_then_by_links(spark):
         7: ("", "", None, "allow"), 8: ("", "", None, "allow"), 9: ("a.org", "/y", "org/", "allow")}
     assert found[6].trust > 0 and found[5].distrust > 0
     assert link_trust.judge_pages(pages.limit(0), allow=["org/"], block=[]).count() == 0
+
+
+def test_hosts_are_joined_through_domains_without_pages(spark):
+    hosts = ["m.x.example.com", "shop.example.com", "a.b.co.uk", "c.co.uk", "10.0.0.1", None]
+    pages = spark.createDataFrame([(h, '<a href="//www.far.example.net/">') for h in hosts[:1]] + [(h, "") for h in hosts[1:]], "host string, html string")
+    edges = {(r.a, r.b) for r in link_trust.host_links(pages).collect()}
+    up = {("m.x.example.com", "x.example.com"), ("x.example.com", "example.com"), ("shop.example.com", "example.com"),
+          ("a.b.co.uk", "b.co.uk"), ("www.far.example.net", "far.example.net"), ("far.example.net", "example.net")}
+    assert edges == up | {(b, a) for a, b in up} | {("m.x.example.com", "www.far.example.net")}
