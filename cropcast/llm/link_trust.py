@@ -9,6 +9,8 @@ distrust outweighs its trust.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ NO_DOMAIN = r"^[\d.:]+$|^\.|\.\.|\.$"
 SHARED_DOMAIN = r"^(?:ac|co|com|edu|go|gov|ne|net|or|org|re)\.[a-z]{2}$"
 LONGEST_HOST = 253
 DAMPING = 0.85
-ROUNDS = 12
+#: Ranks, 1 in all, are settled when so much or less moves between two stored rounds.
+SETTLED = 1e-4
 STORE_EVERY = 4
 
 
@@ -75,11 +78,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return edges.filter("a != b and a != '' and b != ''").groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """Personalised PageRank of trust along ``edges`` and of distrust against them.
 
     ``seeds`` (kind, host, weight) holds where trust and distrust start and how
     much of all there is. Returns kind, host and rank. What a host without links passes on is lost.
+    Rounds go on until every host that can be reached has a rank and the sum
+    of all changes between two stored rounds is ``settled`` at most.
     """
     out = run_folder(edges.sparkSession, "link_trust")
     ways = edges.select(F.explode(F.array(
@@ -93,13 +98,20 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, roun
     total = seeds.agg(F.sum("rank")).first()[0]
     seeds = seeds.withColumn("rank", F.col("rank") / F.lit(total or 1.0))
     ranks, restart = seeds, seeds.withColumn("rank", F.col("rank") * (1 - damping))
-    for step in range(1, rounds + 1):
+    stored = seeds
+    for step in count(1):
         moved = ranks.join(ways, ["kind", "host"]).select(
             "kind", F.col("to").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
         ranks = moved.union(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % STORE_EVERY == 0 or step == rounds:
+        if step % STORE_EVERY == 0:
             ranks = write_parquet(ranks, f"{out}/{step}")
-    return ranks
+            both = ranks.select("kind", "host", "rank", F.lit(1).alias("new")).union(
+                stored.select("kind", "host", -F.col("rank"), F.lit(-1)))
+            change = both.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("new").alias("new")).agg(
+                F.coalesce(F.sum(F.abs("rank")), F.lit(0.0)).alias("moved"), F.coalesce(F.max("new"), F.lit(0)).alias("new")).first()
+            if change["moved"] <= settled and change["new"] <= 0:
+                return ranks
+            stored = ranks
 
 
 def judge_pages(pages: DataFrame, allow: list[str], block: list[str], tolerance: float = 1.0) -> DataFrame:

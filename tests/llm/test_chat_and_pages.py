@@ -79,3 +79,11 @@ def test_hosts_are_joined_through_domains_without_pages(spark):
     up = {("m.x.example.com", "x.example.com"), ("x.example.com", "example.com"), ("shop.example.com", "example.com"),
           ("a.b.co.uk", "b.co.uk"), ("www.far.example.net", "far.example.net"), ("far.example.net", "example.net")}
     assert edges == up | {(b, a) for a, b in up} | {("m.x.example.com", "www.far.example.net")}
+
+
+def test_trust_reaches_hosts_many_links_away_and_settles(spark):
+    edges = [(f"h{i}", f"h{i + 1}", 1.0) for i in range(18)] + [("p", "q", 1.0), ("q", "p", 1.0)]
+    seeds = spark.createDataFrame([("trust", "h0", 1.0), ("trust", "p", 1.0)], "kind string, host string, weight double")
+    found = {r.host: r.rank for r in link_trust.propagate(spark.createDataFrame(edges, "a string, b string, weight double"), seeds).collect()}
+    assert found["h18"] == pytest.approx(0.5 * 0.15 * 0.85**18, rel=1e-3)
+    assert found["p"] == pytest.approx(0.5 * 0.15 / (1 - 0.85**2), abs=1e-4)
