@@ -2,12 +2,12 @@
 
 A fingerprint has 64 bits; similar texts differ in few of them. To find all
 fingerprints within 2r bits of each other without comparing pairs, each one is
-entered in a table under every value that it takes when up to r bits flip
-within one of its segments (a small Hamming ball), the other segments as they
-are. For r = 1 two fingerprints meet at an entry exactly if they differ in at
-most 2 bits: the value half-way between them lies in both balls. An entry holds
-at most 65 fingerprints, whatever the size of a group of copies, and linking
-each with the next in its entry keeps every link's component together.
+entered in a table under every value that it takes when up to r bits flip (a
+small Hamming ball). Two fingerprints meet at an entry exactly if they differ
+in at most 2r bits: the value half-way between them lies in both balls. For
+r = 1 an entry holds at most 65 fingerprints, whatever the size of a group of
+copies, and linking each with the next in its entry keeps every link's
+component together.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from cropcast.sources.sinks import write_parquet
 
 WORD = re.compile(rb"[^ \t-\r]+")
 BLOCK = 1 << 16
-SEGMENTS = ((0, 16), (16, 32), (32, 48), (48, 64))
 
 
 def fingerprint(text: bytes, shingle: int = 3) -> int:
@@ -62,21 +61,30 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
         hashed, "doc_id long, fingerprint long")
 
 
-def _flips(max_bits: int) -> list[int]:
-    """What the ball around 0 holds: 0, and each single bit of each segment if links may span 2 bits."""
-    flips = [1 << bit for low, high in SEGMENTS for bit in range(low, high)] if max_bits == 2 else []
-    return [0, *(f - (1 << 64) if f >> 63 else f for f in flips)]
+#: What the ball of one bit around 0 holds: 0, and each single bit.
+FLIPS = [0, *(1 << bit for bit in range(63)), -(1 << 63)]
 
 
 def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Edges (a, b) that connect exactly the fingerprints with a chain of steps of ``max_bits`` at most."""
-    if max_bits not in (0, 2):
-        raise ValueError("max_bits must be 0 or 2")
-    ball = F.explode(F.array(*map(F.lit, _flips(max_bits)))).alias("flip")
-    entries = prints.select("fingerprint", ball).select(
-        F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("entry"), "fingerprint")
-    following = F.lag("fingerprint").over(Window.partitionBy("entry").orderBy("fingerprint"))
-    met = entries.select(F.col("fingerprint").alias("a"), following.alias("b"))
+    """Edges (a, b) that connect exactly the fingerprints with a chain of steps of ``max_bits`` at most.
+
+    Each fingerprint makes 65 entries for 1 or 2 bits, 2,081 for 3 or 4, and 43,745 for 5 or 6.
+    """
+    if max_bits < 0:
+        raise ValueError("max_bits must be 0 or more")
+    radius = (max_bits + 1) // 2
+    entries = prints.select(F.col("fingerprint").alias("entry"), "fingerprint")
+    for step in range(radius):
+        entries = entries.select("entry", "fingerprint", F.explode(F.array(*map(F.lit, FLIPS))).alias("flip")).select(
+            F.col("entry").bitwiseXOR(F.col("flip")).alias("entry"), "fingerprint")
+        entries = entries.distinct() if step else entries
+    at_entry = Window.partitionBy("entry")
+    if max_bits % 2:  # two may be too far apart, but all are near enough to one that is closer to the entry
+        closer = F.bit_count(F.col("entry").bitwiseXOR(F.col("fingerprint"))) < radius
+        other = F.min(F.when(closer, F.col("fingerprint"))).over(at_entry)
+    else:
+        other = F.lag("fingerprint").over(at_entry.orderBy("fingerprint"))
+    met = entries.select(F.col("fingerprint").alias("a"), other.alias("b"))
     return met.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
 
 
