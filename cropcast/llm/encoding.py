@@ -20,7 +20,7 @@ BLOCK = 1_000_000
 WORDS_AT_ONCE = 128
 KNOWN_WORDS = 800_000
 
-_encoders: dict[tuple[str, bool], WordEncoder] = {}
+_encoders: dict[tuple[str, bool, bool], WordEncoder] = {}
 
 
 class WordEncoder:
@@ -28,14 +28,15 @@ class WordEncoder:
 
     Holds up to ``KNOWN_WORDS`` encoded words, then starts anew; texts are
     taken in blocks of about ``BLOCK`` characters, so memory stays bounded for
-    texts of any length. Strings that look like control tokens are plain text.
+    texts of any length. Strings that look like control tokens are plain text,
+    or those tokens with ``control``.
     """
 
-    def __init__(self, vocabulary: str, spans: bool = False):
+    def __init__(self, vocabulary: str, spans: bool = False, control: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not control
         self.spans = spans
         self.known: dict[str, bytes] = {}
 
@@ -98,12 +99,12 @@ def _has_outer_space(word: str) -> bool:
     return word == "\n" or word[-1].isspace() or word[word[0] == "\n"].isspace()
 
 
-def encoder(vocabulary: str, spans: bool = False) -> WordEncoder:
+def encoder(vocabulary: str, spans: bool = False, control: bool = False) -> WordEncoder:
     """This worker's encoder for a vocabulary; its known words serve later tasks too."""
-    key = (vocabulary, spans)
+    key = (vocabulary, spans, control)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = WordEncoder(vocabulary, spans)
+        _encoders[key] = WordEncoder(vocabulary, spans, control)
     return _encoders[key]
 
 

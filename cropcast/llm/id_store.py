@@ -131,19 +131,21 @@ def _shard(part: int, start: int, keys: list, ends: list[int], ids: list[bytes],
             seeds.tobytes(), slots.tobytes(), b"".join(ids))
 
 
-def write_ids(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard_tokens: int = SHARD_TOKENS) -> None:
+def write_ids(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard_tokens: int = SHARD_TOKENS,
+              control: bool = False) -> None:
     """Encode ``docs`` (doc_id, text) and write them in ascending doc_id order to a new folder.
 
     Each document is its ids and ``end_id``; a null or empty text is that id
     alone. Rows without a doc_id come first and are found only by reading
     everything; rows that share a doc_id are all kept, in the order of their
-    texts' hashes. Other columns are ignored.
+    texts' hashes. Other columns are ignored. Strings that look like control
+    tokens are plain text unless ``control`` is set.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = id_type(vocabulary, end_id)
 
     def shards(batches):
-        encode, part = encoder(shared.value).encode, TaskContext.get().partitionId()
+        encode, part = encoder(shared.value, control=control).encode, TaskContext.get().partitionId()
 
         def records():
             start, keys, ends, ids = 0, [], [], []

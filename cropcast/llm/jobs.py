@@ -75,7 +75,7 @@ def tokens_by_line(spark: SparkSession, folder: str) -> DataFrame:
 def stored_document_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents' token ids to an indexed store and report what it holds."""
     path = f"{run_folder(spark, 'document_ids')}/ids"
-    id_store.write_ids(_table(spark, folder, "documents"), path, _vocabulary(WORD_VOCABULARY), end_id=1)
+    id_store.write_ids(_table(spark, folder, "documents"), path, _vocabulary(WORD_VOCABULARY), end_id=1, control=True)
     return id_store.read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -87,7 +87,8 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 1,024."""
-    pieces = packing.pack_documents(_table(spark, folder, "documents"), _vocabulary(BYTE_VOCABULARY), end_id=0, length=1024)
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), _vocabulary(BYTE_VOCABULARY), end_id=0, length=1024,
+                                    control=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -24,7 +24,6 @@ LINKED_HOST = r"""(?i)\b(?:href|src)\s*=\s*["']?(?:https?:)?//([^/"'?#\s>:]+)"""
 NO_DOMAIN = r"^[\d.:]+$|^\.|\.\.|\.$"
 #: Domains such as co.uk, below which anyone can have a name, join no hosts.
 SHARED_DOMAIN = r"^(?:ac|co|com|edu|go|gov|ne|net|or|org|re)\.[a-z]{2}$"
-LONGEST_HOST = 253
 DAMPING = 0.85
 #: Ranks, 1 in all, are settled when so much or less moves between two stored rounds.
 SETTLED = 1e-4
@@ -64,8 +63,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     linked = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINKED_HOST), 1)).alias("to")).groupBy(
         F.col("host").alias("a"), F.translate("to", UPPER, LOWER).alias("b")).agg(F.count("*").cast("double").alias("weight"))
     linked = write_parquet(linked, f"{run_folder(pages.sparkSession, 'host_links')}/linked")
-    hosts = pages.select("host").union(linked.select("b")).distinct().filter(
-        (F.length("host") <= LONGEST_HOST) & ~F.col("host").rlike(NO_DOMAIN))
+    hosts = pages.select("host").union(linked.select("b")).distinct().filter(~F.col("host").rlike(NO_DOMAIN))
     labels = F.split("host", r"\.")
     domain = lambda start: F.array_join(F.slice(labels, start, F.size(labels)), ".")
     steps = F.transform(F.sequence(F.lit(1), F.size(labels) - 2), lambda i: F.struct(domain(i).alias("host"), domain(i + 1).alias("above")))

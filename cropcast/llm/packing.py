@@ -24,7 +24,7 @@ PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa
                     ("ids", pa.binary())])
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int = 1024, control: bool = False) -> DataFrame:
     """Place every token of ``docs`` (doc_id, text) in exactly one window of ``length``.
 
     Returns one row for each piece of a document within a sequence: doc_id,
@@ -33,6 +33,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
     A document is its ids and ``end_id``; a null or empty text is that id
     alone. Repeated rows are packed as often as they occur, rows without a
     doc_id too. An empty table gives no pieces. Other columns are ignored.
+    Strings that look like control tokens are plain text unless ``control`` is set.
     """
     if length < 1:
         raise ValueError("a sequence needs a length of at least 1")
@@ -43,7 +44,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
                         ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
     def encoded(batches):
-        encode, part = encoder(shared.value).encode, TaskContext.get().partitionId()
+        encode, part = encoder(shared.value, control=control).encode, TaskContext.get().partitionId()
 
         def records():
             start = 0

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 #: A secret starts with 16 plain characters, or with a dot and a digit among them, and ends before a gap, quote or bracket.
 SECRET = (r"""(?i:token|secret|password|api[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?"""
           r"(?:[0-9A-Za-z_+/=-]{16}|(?=[A-Za-z_+/=.-]{0,15}\d)[0-9A-Za-z_+/=.-]{16})"
@@ -175,11 +175,14 @@ def _email(found: Column, key: str) -> Column:
 def _secret(found: Column, key: str) -> Column:
     name = F.regexp_extract(found, r"""^[^:=]*[:=]\s*["']?""", 0)
     value = F.substring(found, F.length(name) + 1, F.length(found))
-    first = _keyed(key, "secret 0", F.lower(value))
-    more = F.transform(F.sequence(F.lit(1), F.floor(F.length(value) / 64).cast("int") + 1),
-                       lambda i: _keyed(key, F.concat(F.lit("secret "), i.cast("string")), first))
-    new = F.concat(first, F.array_join(more, ""))
-    return F.concat(name, F.substring(F.when(F.upper(value) == value, F.upper(new)).otherwise(new), F.lit(1), F.length(value)))
+
+    def derived(first: Column) -> Column:
+        more = F.transform(F.sequence(F.lit(1), F.floor(F.length(value) / 64).cast("int") + 1),
+                           lambda i: _keyed(key, F.concat(F.lit("secret "), i.cast("string")), first))
+        return F.concat(first, F.array_join(more, ""))
+
+    new = F.substring(_let(_keyed(key, "secret 0", F.lower(value)), derived), F.lit(1), F.length(value))
+    return F.concat(name, F.when(F.upper(value) == value, F.upper(new)).otherwise(new))
 
 
 def pseudonymize(text: Column, key: str) -> Column:

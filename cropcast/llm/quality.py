@@ -13,7 +13,6 @@ anew, and long texts show as much of a difference as short ones.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,8 +26,6 @@ from pyspark.sql import functions as F
 LEVEL = 3
 DICTIONARY_BYTES = 32_768
 BLOCK_CHARS = 4_000
-#: A labelled text that is longer is learned from by so many of its blocks, picked by hash.
-LEARNED_BLOCKS = 16
 #: a, A or 0 for letters, capitals and digits; bytes of non-ASCII letters count as letters.
 OUTLINE = bytes(ord("a") if i >= 128 else ord(re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", chr(i)))))
                 for i in range(256))
@@ -90,13 +87,6 @@ def _sizes(text: str, dictionaries: tuple[bytes, ...]) -> list[float]:
             np.log1p(min(len(text), BLOCK_CHARS))]
 
 
-def excerpt(text: str) -> str:
-    """The text, or LEARNED_BLOCKS of its blocks from anywhere in it, in their order."""
-    blocks = _blocks(text)
-    picked = sorted(range(len(blocks)), key=lambda i: (zlib.crc32(blocks[i].encode("utf-8", "replace")), i))[:LEARNED_BLOCKS]
-    return "".join(blocks[i] for i in sorted(picked))
-
-
 def _dictionary(pieces: list[bytes]) -> bytes:
     pieces = [piece for piece in pieces if piece]
     try:
@@ -121,36 +111,47 @@ def _regression(values: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     return (float(w[0] - slopes @ mean), *map(float, slopes))
 
 
-def fit(texts: list[str], labels: list[int]) -> Model:
-    """Fit on labelled texts (1 good, 0 bad): every other one for the dictionaries, the rest for the weights.
-
-    With labels of one kind only, every text gets that label's rate, smoothed.
-    """
-    y = np.array(labels, float)
-    if min(y[::2].sum(), y[1::2].sum(), (1 - y[::2]).sum(), (1 - y[1::2]).sum()) < 1:
-        rate = (y.sum() + 1) / (len(y) + 2)
-        return Model((), (float(np.log(rate / (1 - rate))),))
-    by_label = [[block.encode("utf-8", "replace") for t, good in zip(texts[::2], labels[::2]) if good == label for block in _blocks(t)]
-                for label in (1, 0)]
-    dictionaries = tuple(_dictionary(view) for view in (*by_label, *([outline(t) for t in own] for own in by_label)))
-    return Model(dictionaries, _regression(np.array([_sizes(t, dictionaries) for t in texts[1::2]]), y[1::2]))
+def constant(labels: list[int]) -> Model:
+    """A model for labels of one kind only, or none: every text gets that label's rate, smoothed."""
+    rate = (sum(labels) + 1) / (len(labels) + 2)
+    return Model((), (float(np.log(rate / (1 - rate))),))
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 8_000) -> Model:
-    """Fit on ``docs`` (doc_id, text) as ``labels`` (doc_id, quality) mark them.
+def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 8_000, most_blocks: int = 8_000) -> Model:
+    """Fit on ``docs`` (doc_id, text) as ``labels`` (doc_id, quality: 1 good, 0 bad) mark them.
 
-    The driver sees at most ``most_labels`` labelled texts, chosen by a hash of
-    their doc_id, and of each very long one an excerpt.
+    At most ``most_labels`` labelled documents are learned from, chosen by a
+    hash of their doc_id. Half of them give the dictionaries, built from at
+    most ``most_blocks`` blocks of each label, chosen by hash from all blocks
+    of the whole texts; the other half, compressed whole on the executors,
+    gives the weights. Rows that share a doc_id count once, labels other than
+    0 and 1 and null texts not at all. Empty tables, or labels of one kind
+    only, give a model that scores every text alike.
     """
-    @F.pandas_udf("string")
-    def excerpts(texts: pd.Series) -> pd.Series:
-        return texts.map(excerpt)
-
-    chosen = labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").orderBy(
-        F.xxhash64("doc_id"), "doc_id", "quality").limit(most_labels)
-    rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
-    known = sorted(rows.select(F.xxhash64("doc_id"), excerpts("text"), "quality").limit(most_labels).collect())
-    return fit([r[1] for r in known], [r[2] for r in known])
+    @F.pandas_udf("array<string>")
+    def blocks(texts: pd.Series) -> pd.Series:
+        return texts.map(_blocks)
+
+    chosen = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(
+        F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
+    known = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.min("quality").alias("quality"))
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
+    cut = known.filter(half == 0).select("quality", F.explode(blocks("text")).alias("block"))
+    pieces = [[row[0].encode("utf-8", "replace") for row in cut.filter(F.col("quality") == label).select("block").orderBy(
+        F.xxhash64("block"), "block").limit(most_blocks).collect()] for label in (1, 0)]
+    if not all(pieces):
+        return constant([row[0] for row in known.select("quality").collect()])
+    dictionaries = tuple(_dictionary(own) for own in (*pieces, *([outline(block) for block in own] for own in pieces)))
+
+    @F.pandas_udf("array<double>")
+    def sizes(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: _sizes(text, dictionaries))
+
+    measured = sorted(tuple(row) for row in known.filter(half == 1).select(F.col("quality").cast("int"), sizes("text")).collect())
+    if len({label for label, _ in measured}) < 2:
+        return constant([row[0] for row in known.select("quality").collect()])
+    return Model(dictionaries, _regression(np.array([values for _, values in measured]), np.array([label for label, _ in measured], float)))
 
 
 def score(text: Column, model: Model) -> Column:

@@ -1,6 +1,8 @@
 import collections
+import os
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -17,19 +19,37 @@ def whole(vocabulary, text, end):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    """One encoder of ids and one of spans, as making one takes longer than using it."""
+    vocabulary = encoding.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return encoding.WordEncoder(vocabulary), encoding.WordEncoder(vocabulary, spans=True), Tokenizer.from_str(vocabulary)
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(st.sampled_from(" \n\t\r,.'aBé1́\xa0😀s"), max_size=30), block=st.sampled_from([3, 10**6]))
-def test_word_by_word_equals_whole_text(vocabulary, text, block):
+def test_word_by_word_equals_whole_text(encoders, text, block):
     encoding.BLOCK = block
     try:
-        ids, spans = (encoding.encoder(vocabulary, s).encode(text).tolist() for s in (False, True))
+        ids, spans = (e.encode(text).tolist() for e in encoders[:2])
     finally:
         encoding.BLOCK = 1_000_000
-    found = Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False)
+    found = encoders[2].encode(text, add_special_tokens=False)
     assert ids == found.ids
     assert [tuple(s) for s in spans] == found.offsets
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_control_strings_are_text_or_tokens(name):
+    vocabulary = encoding.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>\n<|endoftext|>", "x<|endoftext|>y <|endo ftext|>"):
+        for control in (False, True):
+            tokenizer = Tokenizer.from_str(vocabulary)
+            tokenizer.encode_special_tokens = not control
+            found = encoding.encoder(vocabulary, control=control).encode(text).tolist()
+            assert found == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(vocabulary, documents):
     pieces = packing.pack_documents(documents(*ODD), vocabulary, end_id=0, length=64)
     rows = sorted(pieces.collect(), key=lambda r: (r.sequence_id, r.offset))
