@@ -22,9 +22,12 @@ from cropcast.sources.tables import table_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are probably good, judged by a model learned from the labels in ``folder``."""
+    """Documents that are probably good, judged by a model learned from the labels in ``folder``.
+
+    Without both good and bad labelled documents nothing can be judged, and all stay.
+    """
     model = quality_model(docs, spark.read.parquet(table_path(folder, "labels")))
-    return docs.filter(quality.score(F.col("text"), model) >= GOOD)
+    return docs if not model.dictionaries else docs.filter(quality.score(F.col("text"), model) >= GOOD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
