@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from cropcast.operators.dekads import (
     uniform_spec,
 )
 from cropcast.plans.common import Job
+from cropcast.sources.csv_files import file_formats, find_files, missing_columns, read_csv_any_encoding
+from cropcast.sources.tables import SCHEMAS
 
 GRID_AFTER_YEAR = 2018
 #: Forecasts are tested on this year, so nothing that feeds them may look at it.
@@ -55,6 +57,29 @@ def station_dekad_rollup(spark: SparkSession, root: str) -> DataFrame:
     return job.write(wx.station_dekad_rollup(valid), "station_dekad_rollup")
 
 
+def station_files_rollup(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Daily station weather from CSV files, one or more stations each, rolled up to dekads.
+
+    ``paths`` names files or folders. Encodings and column orders may differ
+    from file to file, and columns may be missing. Stored beside the result:
+    each file's encoding, rows and missing columns, and the rows whose date
+    can't be read. Listed files that don't exist are reported and left out.
+    """
+    job = Job(spark, "", "station_files_rollup")
+    schema = SCHEMAS["station_daily"]
+    found, absent = find_files(spark, paths)
+    formats = file_formats(spark, found) if found else []
+    rows = job.write(read_csv_any_encoding(spark, found, schema, formats), "rows")
+    counts = rows.groupBy("source_file").agg(F.count("*").alias("n_rows"))
+    files = missing_columns(spark, formats, schema)
+    decoded = counts.withColumn("source_file", F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B"))))
+    job.write(files.join(decoded, "source_file", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0))), "files")
+    valid, bad = wx.split_station_dates(rows.drop("source_file"))
+    quarantined = job.write(bad, "quarantine").count()
+    job.report(files=f"{job.out}/files", absent_files=absent, quarantined_rows=quarantined)
+    return job.write(wx.station_dekad_rollup(valid), "station_dekad_rollup")
+
+
 def dekad_weather_bank(spark: SparkSession, root: str) -> DataFrame:
     """Trailing 1- to 30-dekad windows of seven variables per station, stored per station."""
     job = Job(spark, root, "dekad_weather_bank")

@@ -4,7 +4,7 @@ from pyspark.sql import types as T
 
 from cropcast.functions.stats import printed_number
 from cropcast.sources import csv_files as cf
-from cropcast.sources.sinks import write_csv_with_bom
+from cropcast.sources.sinks import write_csv_with_bom, write_named_csv
 
 SCHEMA = T.StructType([T.StructField("station", T.StringType()), T.StructField("value", T.DoubleType())])
 # Made-up station names; 똠 lies outside the basic Korean set and is the
@@ -31,8 +31,7 @@ def test_mixed_encodings_read_the_same(spark, scratch):
     with open(f"{scratch}/c.csv", "wb") as fh:
         fh.write(text.encode("cp949"))
     formats = cf.file_formats(spark, [f"{scratch}/{n}.csv" for n in "abc"])
-    enc = {file: encoding for file, (encoding, _) in formats.items()}
-    assert sorted(enc.values()) == ["MS949", "UTF-8", "UTF-8"]
+    assert [f.encoding for f in formats] == ["UTF-8", "UTF-8", "MS949"]
     df = cf.read_csv_any_encoding(spark, [f"{scratch}/{n}.csv" for n in "abc"], SCHEMA)
     got = sorted((r["station"], r["value"]) for r in df.collect() if r["value"] is not None)
     assert got == sorted([("해남똠", 1.5), ("대관령", -2.0)] * 3)
@@ -83,3 +82,23 @@ def test_files_differ_in_encoding_column_order_and_columns(spark, scratch):
     assert sorted((r["station"], r["value"]) for r in rows) == [("대관령", None), ("춘천", 2.0), ("해남", 1.5)]
     one = cf.read_csv(spark, f"{scratch}/해남 1.csv", SCHEMA).first()
     assert tuple(one) == ("해남", 1.5)
+
+
+def test_named_files_keep_every_text_in_every_encoding(spark, scratch):
+    # made-up texts with all that a CSV file can trip over
+    texts = ["  spaced ", "", None, "a, b", 'say "so"', "two\nlines, \"quoted\"\n", "해남", "\\", "'"]
+    rows = spark.createDataFrame([(f"{name} 관측.csv", i, t) for name in ("해남", "a=b%20c") for i, t in enumerate(texts)], "file string, n int, text string")
+    for encoding, bom in (("UTF-8", False), ("UTF-8", True), ("CP949", False)):
+        write_named_csv(rows, f"{scratch}/{encoding}-{bom}", encoding, bom)
+    write_named_csv(rows.select("file", "text", "n").filter("file > 'b'"), f"{scratch}/turned")
+    schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("n", T.IntegerType()), T.StructField("gone", T.DateType())])
+    folders = [f"{scratch}/{name}" for name in ("UTF-8-False", "UTF-8-True", "CP949-False", "turned")]
+    back = cf.read_csv_any_encoding(spark, [*folders, f"{scratch}/absent"], schema).collect()
+    assert len({r.source_file for r in back}) == 7
+    assert sorted(((r.n, r.text) for r in back), key=str) == sorted([(i, t) for i, t in enumerate(texts)] * 7, key=str)
+    assert all(r.gone is None for r in back)
+
+
+def test_absent_files_are_named_and_left_out(spark, scratch):
+    assert cf.find_files(spark, [f"{scratch}/none.csv"]) == ([], [f"{scratch}/none.csv"])
+    assert cf.read_csv_any_encoding(spark, f"{scratch}/none.csv", SCHEMA).count() == 0
