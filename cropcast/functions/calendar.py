@@ -55,6 +55,11 @@ def dekad_ordinal(d: Column | str) -> Column:
     return F.year(c) * 36 + (F.month(c) - 1) * 3 + dekad_index(c) - 1
 
 
+def next_dekad(d: Column | str) -> Column:
+    """The anchor date of the dekad after the one holding ``d``."""
+    return anchor_date(F.date_add(anchor_date(d), 10))
+
+
 def label_is_well_formed(label: Column | str) -> Column:
     """True for exactly ``yyyyMM`` (month 01-12) followed by a dekad name."""
     return F.coalesce(_col(label).rlike(_LABEL_PATTERN), F.lit(False))

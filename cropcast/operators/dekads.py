@@ -144,12 +144,13 @@ def price_change(series: DataFrame) -> DataFrame:
     )
 
 
-def dekad_price_features(series: DataFrame, target_date: bool = False) -> DataFrame:
+def dekad_price_features(series: DataFrame, target_date: bool = False, complete: bool = True) -> DataFrame:
     """Target (next dekad's price) and twelve price features per dekad row.
 
     Missing previous-year and normal prices take the row's price; rows with a
     null target or feature are dropped only after all features are built.
     ``target_date`` adds the anchor date of the target's dekad as ``target_d``.
+    Without ``complete`` no row is dropped.
     """
     w = ordered(DEKAD_SERIES, "anchor_d")
     dated = [F.lead("anchor_d", 1).over(w).alias("target_d")] if target_date else []
@@ -173,7 +174,7 @@ def dekad_price_features(series: DataFrame, target_date: bool = False) -> DataFr
         sin.alias("month_sin"), cos.alias("month_cos"),
         "prev_year", "normal_price", *dated,
     )
-    return feats.na.drop(subset=["target", *DEKAD_PRICE_FEATURES])
+    return feats.na.drop(subset=["target", *DEKAD_PRICE_FEATURES]) if complete else feats
 
 
 def validation_tail(train: DataFrame, fraction: float = 0.8) -> DataFrame:
@@ -232,9 +233,13 @@ def dekad_weather_features(
     return finish_weather_features(step1, [v for v in STATION_VARS if v in spec])
 
 
-def finish_weather_features(spliced: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Steps (2)-(4) of the weather feature table over rows already holding ``wx_*``."""
+def finish_weather_features(spliced: DataFrame, variables: Sequence[str], target_date: bool = False) -> DataFrame:
+    """Steps (2)-(4) of the weather feature table over rows already holding ``wx_*``.
+
+    ``target_date`` adds the anchor date of the target's dekad as ``target_d``.
+    """
     w = ordered(DEKAD_SERIES, "anchor_d")
+    dated = [F.lead("anchor_d", 1).over(w).alias("target_d")] if target_date else []
     step1 = spliced.select(*QUOTE_COLS, *[f"wx_{v}" for v in variables]).na.drop()
     step3 = with_carried_change(step1, DEKAD_SERIES, "anchor_d", "price")
     sin, cos = cal.month_angle(F.month("anchor_d"))
@@ -246,7 +251,7 @@ def finish_weather_features(spliced: DataFrame, variables: Sequence[str]) -> Dat
         prior_mean_strict("price", w, 3).alias("prior_mean_3_strict"),
         "change",
         sin.alias("month_sin"), cos.alias("month_cos"),
-        *[F.col(f"wx_{v}") for v in variables],
+        *[F.col(f"wx_{v}") for v in variables], *dated,
     )
     return out.na.drop()
 
@@ -267,6 +272,7 @@ def dekad_weather_features_per_series(
     specs: DataFrame,
     station_by_month: Mapping[int, str],
     variables: Sequence[str] = STATION_VARS,
+    target_date: bool = False,
 ) -> DataFrame:
     """Weather features with a window and lag chosen per series and variable.
 
@@ -288,4 +294,4 @@ def dekad_weather_features_per_series(
     wide = valued.groupBy(*DEKAD_SERIES, "_rn").pivot("variable", list(variables)).agg(F.first("value"))
     renamed = wide.select(*DEKAD_SERIES, "_rn", *[F.col(f"`{v}`").alias(f"wx_{v}") for v in variables])
     spliced = numbered.join(renamed, [*DEKAD_SERIES, "_rn"], "left")
-    return finish_weather_features(spliced, variables)
+    return finish_weather_features(spliced, variables, target_date)
