@@ -166,9 +166,13 @@ def coverage_profile(
     return wide.select(*keys, stacked.alias("s")).select(*keys, "s.*")
 
 
-def daily_forecast_features(joined: DataFrame, keys: Sequence[str] = PRICE_SERIES) -> DataFrame:
-    """Seven-rows-ahead target and nine features per day; incomplete rows dropped."""
+def daily_forecast_features(joined: DataFrame, keys: Sequence[str] = PRICE_SERIES, target_date: bool = False) -> DataFrame:
+    """Seven-rows-ahead target and nine features per day; incomplete rows dropped.
+
+    ``target_date`` adds the target's date as ``target_d``.
+    """
     w = ordered(keys, "d")
+    dated = [F.lead("d", 7).over(w).alias("target_d")] if target_date else []
     out = joined.select(
         *keys, "d",
         F.lead("price_avg", 7).over(w).alias("target"),
@@ -181,6 +185,7 @@ def daily_forecast_features(joined: DataFrame, keys: Sequence[str] = PRICE_SERIE
         trailing_mean_strict("volume_total", w, 7).alias("volume_ma7"),
         trailing_mean_strict("price_avg", w, 7).alias("price_ma7"),
         trailing_mean_strict("price_avg", w, 30).alias("price_ma30"),
+        *dated,
     )
     return out.na.drop()
 

@@ -107,23 +107,18 @@ def supply_weighted_weather(
 def season_grade_matrix(trades: DataFrame) -> DataFrame:
     """Volume by season, origin province and grade, with empty cells as 0.
 
-    Every grade present in the input appears for every province of a season:
-    the pivot lays the grades out as columns, absent cells are filled with 0,
-    and the matrix is stacked back to long form.
+    Every grade present in the input appears for every province of a season.
+    Trades are summed first, so the list of all grades is drawn from a few
+    rows, one for each season and province.
     """
     rows = trades.filter(F.col("province").isNotNull() & F.col("grade").isNotNull()).select(
         cal.season_of_month(F.month("d")).alias("season"), "province", "grade", "volume"
     )
-    grades = [r["grade"] for r in rows.select("grade").distinct().orderBy("grade").collect()]
-    wide = rows.groupBy("season", "province").pivot("grade", grades).agg(F.sum("volume"))
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(g).alias("grade"),
-                 F.coalesce(F.col(f"`{g}`"), F.lit(0.0)).alias("volume"))
-        for g in grades
-    ]))
-    return wide.select("season", "province", stacked.alias("c")).select(
-        "season", "province", "c.grade", "c.volume"
-    )
+    cells = rows.groupBy("season", "province", "grade").agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"))
+    held = cells.groupBy("season", "province").agg(F.map_from_entries(F.collect_list(F.struct("grade", "volume"))).alias("held"))
+    grades = F.array_distinct(F.flatten(F.collect_list(F.map_keys("held")).over(Window.partitionBy(F.lit(0)))))
+    return held.withColumn("grades", grades).select("season", "province", "held", F.explode("grades").alias("grade")).select(
+        "season", "province", "grade", F.coalesce(F.col("held")[F.col("grade")], F.lit(0.0)).alias("volume"))
 
 
 def production_long(crop_output: DataFrame) -> DataFrame:

@@ -129,9 +129,13 @@ def daily_features(job: Job) -> DataFrame:
     return mk.daily_forecast_features(joined_daily(job))
 
 
-def split_labels(features: DataFrame) -> DataFrame:
+def split_labels(features: DataFrame, purge: bool = False) -> DataFrame:
     """Train, test or none by the feature date, with each series' split counts.
 
+    The last training rows' targets are prices of the test period. With
+    ``purge``, which takes a column ``target_d``, these rows are in neither
+    split, so nothing learned in training has seen the test period.
+
     The counts are unordered windows over the series, which reuse the
     partitioning of the feature windows: no extra shuffle or join.
     """
@@ -141,6 +145,8 @@ def split_labels(features: DataFrame) -> DataFrame:
         .when(d.between(F.lit(TEST_START).cast("date"), F.lit(TEST_END).cast("date")), F.lit("test"))
         .otherwise(F.lit("none"))
     )
+    if purge:
+        split = F.when((F.col("target_d") >= F.lit(TEST_START).cast("date")) & (split == "train"), F.lit("none")).otherwise(split)
     whole = Window.partitionBy(*SERIES)
     labelled = features.withColumn("split", split)
     return labelled.withColumn(

@@ -366,3 +366,30 @@ def test_decomposition_equals_brute_force(spark, period):
     for t, r in enumerate(got):
         assert close(r["trend"], trend[t]) and close(r["seasonal"], seasonal[t])
         assert close(r["resid"], resid[t]) and close(r["ma3"], ma[t])
+
+
+def test_purged_split_leaves_out_rows_that_see_the_test_period(spark, data_dir):
+    from cropcast.operators.market import daily_forecast_features
+    from cropcast.plans import prices
+    from cropcast.plans.common import Job
+
+    features = daily_forecast_features(prices.joined_daily(Job(spark, f"{data_dir}/sf0.001", "test")), target_date=True)
+    start = F.lit(prices.TEST_START).cast("date")
+    plain, purged = prices.split_labels(features), prices.split_labels(features, purge=True)
+    seen = plain.filter((F.col("split") == "train") & (F.col("target_d") >= start))
+    series = features.select(*prices.SERIES).distinct().count()
+    assert seen.count() == 7 * series
+    assert purged.filter((F.col("split") == "train") & (F.col("target_d") >= start)).count() == 0
+    assert purged.filter("split = 'train'").count() == plain.filter("split = 'train'").count() - 7 * series
+    assert purged.filter("split = 'test'").count() == plain.filter("split = 'test'").count()
+
+
+def test_season_grades_without_trades_and_with_odd_names(spark, data_dir):
+    from cropcast.operators.regional import season_grade_matrix
+    from cropcast.sources.tables import read_table
+
+    trades = read_table(spark, f"{data_dir}/sf0.001", "origin_trades")
+    assert season_grade_matrix(trades.limit(0)).count() == 0
+    odd = trades.limit(50).withColumn("grade", F.concat(F.lit("`"), F.col("volume").cast("string"), F.lit(".`")))
+    found = season_grade_matrix(odd)
+    assert found.count() == found.select("season", "province").distinct().count() * found.select("grade").distinct().count()
