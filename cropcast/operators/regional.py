@@ -108,17 +108,18 @@ def season_grade_matrix(trades: DataFrame) -> DataFrame:
     """Volume by season, origin province and grade, with empty cells as 0.
 
     Every grade present in the input appears for every province of a season.
-    Trades are summed first, so the list of all grades is drawn from a few
-    rows, one for each season and province.
+    The sums are joined to each season's provinces and all grades, which are
+    matched season by season.
     """
     rows = trades.filter(F.col("province").isNotNull() & F.col("grade").isNotNull()).select(
         cal.season_of_month(F.month("d")).alias("season"), "province", "grade", "volume"
     )
-    cells = rows.groupBy("season", "province", "grade").agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"))
-    held = cells.groupBy("season", "province").agg(F.map_from_entries(F.collect_list(F.struct("grade", "volume"))).alias("held"))
-    grades = F.array_distinct(F.flatten(F.collect_list(F.map_keys("held")).over(Window.partitionBy(F.lit(0)))))
-    return held.withColumn("grades", grades).select("season", "province", "held", F.explode("grades").alias("grade")).select(
-        "season", "province", "grade", F.coalesce(F.col("held")[F.col("grade")], F.lit(0.0)).alias("volume"))
+    cells = rows.groupBy("season", "province", "grade").agg(F.sum("volume").alias("volume"))
+    seasons = F.array(*(cal.season_of_month(F.lit(month)) for month in (1, 4, 7, 10)))
+    grades = cells.select("grade").distinct().select(F.explode(seasons).alias("season"), "grade")
+    places = cells.select("season", "province").distinct().join(grades, "season")
+    return places.join(cells, ["season", "province", "grade"], "left").select(
+        "season", "province", "grade", F.coalesce("volume", F.lit(0.0)).alias("volume"))
 
 
 def production_long(crop_output: DataFrame) -> DataFrame:
