@@ -184,6 +184,24 @@ def upsert_latest_trades(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_trades(current.select(*TRADE_COLS).unionByName(incoming.select(*TRADE_COLS)))
 
 
+def reconcile_arrivals(arrivals: DataFrame, latest: DataFrame) -> DataFrame:
+    """Reported arrivals against traded volume, both in tonnes, per market, item and day found in either.
+
+    Returns are negative trades and lower the traded volume. A side is null
+    where it has no row or no volume, and ``found_in`` says which sides have
+    rows. Trades are summed before they are joined, so a market with very many
+    of them is one row by then.
+    """
+    keys = ["market", "item", "d"]
+    traded = latest.groupBy(*keys).agg(
+        (F.sum("volume") / 1000).alias("traded_t"), F.count(F.lit(1)).alias("n_trades"))
+    reported = arrivals.select(*keys, F.col("volume").alias("arrival_t"), F.lit(True).alias("reported"))
+    return reported.join(traded, keys, "full").select(
+        *keys, "arrival_t", "traded_t", (F.col("arrival_t") - F.col("traded_t")).alias("gap_t"),
+        F.coalesce("n_trades", F.lit(0)).alias("n_trades"),
+        F.when(F.col("n_trades").isNull(), "arrivals").when(F.col("reported"), "both").otherwise("trades").alias("found_in"))
+
+
 def trade_volume_quantiles(
     latest: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10000
 ) -> DataFrame:

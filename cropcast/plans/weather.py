@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cropcast.functions.areas import TWO_STATION_MONTHS, stations_of
 from cropcast.operators import weather as wx
-from cropcast.operators.correlation import top_k, window_lag_grid
+from cropcast.operators.correlation import correlations_by_year, lagged_weather, pair_moments, top_k, window_lag_grid
 from cropcast.operators.dekads import (
     DEKAD_SERIES,
     WEATHER_SPEC,
@@ -21,12 +22,19 @@ from cropcast.operators.dekads import (
     uniform_spec,
 )
 from cropcast.plans.common import Job
+from cropcast.session import standing_folder
 from cropcast.sources.csv_files import file_formats, find_files, missing_columns, read_csv_any_encoding
+from cropcast.sources.parts import current_parts, read_parts, write_parts
 from cropcast.sources.tables import SCHEMAS
 
 GRID_AFTER_YEAR = 2018
 #: Forecasts are tested on this year, so nothing that feeds them may look at it.
 TEST_YEAR = 2025
+#: A cell of the window-and-lag grid, and what is stored of each of its years.
+CELL = ("market", "item", "variable", "n", "lag")
+YEAR_MOMENTS = (
+    "market string, item string, variable string, n int, lag int, yr int, n_pairs long, mean_y double, mean_x double, "
+    "syy double, sxx double, sxy double, min_y double, max_y double, min_x double, max_x double")
 
 
 def valid_station_days(job: Job) -> DataFrame:
@@ -195,6 +203,45 @@ def weather_window_lag_grid(spark: SparkSession, root: str) -> DataFrame:
     return grid(Job(spark, root, "weather_window_lag_grid"))
 
 
+def inputs_by_year(quoted: DataFrame, days: DataFrame) -> dict[int, str]:
+    """For each year with quotes, a digest of all quotes and station days up to its end, in any order."""
+    def hashed(df: DataFrame, date: str) -> DataFrame:
+        return df.select(F.year(date).alias("yr"), F.xxhash64(F.lit(date), *df.columns).cast("decimal(38,0)").alias("h"))
+
+    rows = hashed(quoted, "anchor_d").union(hashed(days, "d")).groupBy("yr").agg(F.sum("h").alias("h")).orderBy("yr").collect()
+    years = {r["yr"] for r in quoted.select(F.year("anchor_d").alias("yr")).distinct().collect()}
+    digest, marks = hashlib.sha256(), {}
+    for r in rows:
+        digest.update(f"{r['yr']}:{r['h']};".encode())
+        if r["yr"] in years:
+            marks[r["yr"]] = digest.hexdigest()
+    return marks
+
+
+def weather_correlation_by_year(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The window-and-lag grid for each year alone and for all years up to it.
+
+    What each year adds to a cell is stored in ``table`` (without it, in a
+    standing table of each ``root``). A later run works out only years that are
+    new or whose inputs, or those of a year before, have changed.
+    """
+    job = Job(spark, root, "weather_correlation_by_year")
+    table = table or standing_folder(spark, job.name, root)
+    quoted = dekad_series(quotes(job).filter(F.year("anchor_d") > GRID_AFTER_YEAR), validate=False).withColumn("yr", F.year("anchor_d"))
+    days = valid_station_days(job).filter(F.col("station").isin(*stations_of(TWO_STATION_MONTHS)))
+    marks, held = inputs_by_year(quoted, days), current_parts(spark, table)
+    changed = {yr: mark for yr, mark in marks.items() if yr not in held or held[yr].mark != mark}
+    if changed:
+        pairs = lagged_weather(
+            quoted, wx.dekad_weather_bank(wx.station_dekad_rollup(days)), TWO_STATION_MONTHS,
+            order=("anchor_d", "price", "prev_year", "normal_price"), carry=("price", "yr"),
+            wanted=lambda quote: quote["yr"].isin(*changed))
+        moments = pair_moments(pairs, [*CELL, "yr"], "price", "value")
+        write_parts(moments.withColumn("part", F.col("yr").cast("long")), table, changed)
+    stored = read_parts(spark, table, YEAR_MOMENTS, marks)
+    return correlations_by_year(stored, CELL)
+
+
 def top_weather_correlations(spark: SparkSession, root: str) -> DataFrame:
     """The ten strongest cells of the window-and-lag grid per series."""
     g = grid(Job(spark, root, "top_weather_correlations"))
