@@ -1,10 +1,10 @@
 """Replacing personal data by pseudonyms of the same format.
 
-Card numbers, phone numbers, IP addresses and dates are numbers within a known
-range. A keyed Feistel network permutes each range, so a pseudonym has the
-original's format, is as valid, and is the same wherever the value occurs;
-different values never share one. E-mail addresses and secrets have no such
-range and get a keyed hash in their format.
+Card, account, phone and social security numbers, IP addresses and dates are
+numbers within a known range. A keyed Feistel network permutes each range, so a
+pseudonym has the original's format, is as valid, and is the same wherever the
+value occurs; different values never share one. E-mail addresses and secrets
+have no such range and get a keyed hash in their format.
 """
 
 from __future__ import annotations
@@ -20,7 +20,20 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-
 SECRET = (r"""(?i:token|secret|password|api[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?"""
           r"(?:[0-9A-Za-z_+/=-]{16}|(?=[A-Za-z_+/=.-]{0,15}\d)[0-9A-Za-z_+/=.-]{16})"
           r"(?:[0-9A-Za-z_+/=.~!#$%*:?@^-]*[0-9A-Za-z_+/=-])?")
-ADDRESS = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?[\p{L}\p{N}])"
+#: A password may be short, but has a digit.
+PASSWORD = (r"""(?i:password|passwd|passphrase|pwd)["']?\s{0,3}[:=]\s{0,3}["']?(?=[^\s"'<>]{0,63}\d)"""
+            r"""[^\s"'<>]{5,}[^\s"'<>.,;:?)\]}]""")
+#: How keys and tokens begin that can be told without a name before them.
+KEY_STARTS = r"(?:AKIA|ASIA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|sk-|[ps]k_live_|xox[abprs]-)"
+KEY = (START + "(?:A[KS]IA[0-9A-Z]{16}" + END + rf"|(?!A[KS]IA){KEY_STARTS}(?=[A-Za-z_.-]{{0,40}}\d)[0-9A-Za-z_.-]{{19,}}[0-9A-Za-z_-])")
+BEARER = r"(?<!\p{L})[Bb]earer\s{1,3}(?=[A-Za-z_+/=.~-]{0,40}\d)[0-9A-Za-z_+/=.~-]{15,}[0-9A-Za-z_+/=-]"
+#: An IPv6 address of a public, private or local network, written in full or with a gap of zeros.
+_HEX = "[0-9A-Fa-f]{1,4}"
+ADDRESS_6 = (r"(?<![\p{L}\p{N}:.])(?:[23][0-9A-Fa-f]{3}|[Ff][Ee][89ABab][0-9A-Fa-f]|[Ff][CDcd][0-9A-Fa-f]{2})"
+             rf"(?:(?::{_HEX}){{7}}|(?::{_HEX}){{0,5}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\p{{L}}\p{{N}}:])")
+ACCOUNT = START + r"[A-Z]{2}\d{2}(?:(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?|[0-9A-Z]{11,30})" + END
+SOCIAL = r"(?<![\p{L}\p{N}-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\p{L}\p{N}]|-\d)"
+ADDRESS = r"(?<!(?i:version|release|build|firmware)[ :]{1,2})(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?[\p{L}\p{N}])"
 
 #: Twelve names each, by language and length.
 MONTHS = (
@@ -45,9 +58,9 @@ PHONE = (rf"\+{_ABROAD}|{START}(?=00\d{{1,3}}[ .(-])00{_ABROAD}"
          rf"|(?<!\d[.-]){START}(?:(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{{4}}(?![.-]\d)"
          rf"|0[1-9](?:[ .-]\d\d){{4}}|(?=\(?\d{{2,5}}[ )/-])\(?0[1-9](?:(?! (?:{ADDRESS}|{DATE})){_GAP}\d){{7,9}}){END}")
 CARD = START + r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})" + END
-PRIVATE = "|".join((SECRET, EMAIL, ADDRESS, DATE, PHONE, CARD))
+PRIVATE = "|".join((SECRET, PASSWORD, BEARER, KEY, EMAIL, ADDRESS_6, ADDRESS, ACCOUNT, SOCIAL, DATE, PHONE, CARD))
 #: Any text that holds private data matches this too, and it is quick to look for.
-HINT = r"[@:=]|\d\D{0,3}\d\D{0,3}\d"
+HINT = r"[@:=]|\d\D{0,3}\d\D{0,3}\d|[Bb]earer\s|" + KEY_STARTS
 ROUNDS = 8
 #: Dates move within spans of 28 years (10,227 days), so that ages stay plausible.
 DATE_SPAN = (21, 487)
@@ -126,6 +139,68 @@ def _address(found: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p < 256), F.array_join(octets, ".")).otherwise(found)
 
 
+def _address_6(found: Column, key: str) -> Column:
+    """Written in full, so that an address has one pseudonym in all its notations.
+
+    The first group stays, as it tells the kind of network. Each part is
+    permuted under the parts before it: addresses of one network stay together.
+    """
+    sides = F.split(F.lower(found), "::")
+    groups = lambda side: F.filter(F.split(F.coalesce(F.get(sides, F.lit(side)), F.lit("")), ":"), lambda g: g != "")
+    gap = F.array_repeat(F.lit("0"), F.greatest(F.lit(0), 8 - F.size(groups(0)) - F.size(groups(1))))
+    full = F.transform(F.concat(groups(0), gap, groups(1)), lambda g: F.lpad(g, 4, "0"))
+
+    def moved(full: Column) -> Column:
+        def part(first: int, size: int) -> Column:
+            bits = 8 * size
+            value = F.conv(F.array_join(F.slice(full, first, size), ""), 16, 10).cast("long")
+            before = F.concat(F.lit("address "), F.array_join(F.slice(full, 1, first - 1), ""))
+            return F.lpad(F.lower(F.hex(permute(value, F.lit(1 << bits), F.lit(1 << bits), key, before))), 4 * size, "0")
+
+        return F.concat(full[0], part(2, 3), part(5, 2), part(7, 2))
+
+    return F.when(F.size(full) == 8, F.regexp_replace(_let(full, moved), r"(.{4})(?=.)", "$1:")).otherwise(found)
+
+
+def _remainder_97(text: Column) -> Column:
+    """The remainder by 97 of the number that ``text`` makes with A as 10 to Z as 35."""
+    values = F.transform(F.split(text, ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(values, F.lit(0), lambda sum_, v: (sum_ * F.when(v > 9, 100).otherwise(10) + v) % 97)
+
+
+def _account(found: Column, key: str) -> Column:
+    """An IBAN with new digits and the check digits that belong to them.
+
+    Country and letters stay, as do digits before the last 18, which name the bank.
+    """
+    plain = F.replace(found, F.lit(" "), F.lit(""))
+    own = F.substring(plain, F.lit(5), F.length(plain))
+    digits = F.regexp_replace(own, r"\D", "")
+    kept = F.greatest(F.lit(0), F.length(digits) - 18)
+    new = F.concat(F.substring(digits, F.lit(1), kept), permute_digits(F.substring(digits, kept + 1, F.lit(18)), key, "account"))
+    country = F.substring(plain, 1, 2)
+
+    def checked(body: Column) -> Column:
+        check = F.lpad((98 - _remainder_97(F.concat(body, country, F.lit("00")))).cast("string"), 2, "0")
+        return _refill(found, F.concat(check, F.regexp_replace(body, r"\D", "")))
+
+    valid = (_remainder_97(F.concat(own, F.substring(plain, 1, 4))) == 1) & (F.length(digits) > 1)
+    return F.when(valid, _let(_refill(own, new), checked)).otherwise(found)
+
+
+def _social(found: Column, key: str) -> Column:
+    """A social security number among those that can be given out: no 000, 666 or 9 first, no zeros later."""
+    area, group, serial = (F.element_at(F.split(found, "-"), i).cast("long") for i in (1, 2, 3))
+    number = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+
+    def written(new: Column) -> Column:
+        place = F.floor(new / (99 * 9999))
+        return F.concat_ws("-", *(F.lpad(n.cast("string"), size, "0") for n, size in (
+            (place + F.when(place >= 665, 2).otherwise(1), 3), (F.floor(new / 9999) % 99 + 1, 2), (new % 9999 + 1, 4))))
+
+    return _let(permute(number, F.lit(898 * 99), F.lit(9999), key, "social"), written)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is worked out once."""
     return F.transform(F.array(value), body)[0]
@@ -173,7 +248,8 @@ def _email(found: Column, key: str) -> Column:
 
 
 def _secret(found: Column, key: str) -> Column:
-    name = F.regexp_extract(found, r"""^[^:=]*[:=]\s*["']?""", 0)
+    bare = found.rlike(f"^{KEY_STARTS}")
+    name = F.when(bare, "").otherwise(F.regexp_extract(found, r"""^(?:[Bb]earer\s+|[^:=]*[:=]\s*["']?)""", 0))
     value = F.substring(found, F.length(name) + 1, F.length(found))
 
     def derived(first: Column) -> Column:
@@ -186,20 +262,28 @@ def _secret(found: Column, key: str) -> Column:
 
 
 def pseudonymize(text: Column, key: str) -> Column:
-    """``text`` with a pseudonym for each e-mail address, phone and card number, IP address, date and secret.
+    """``text`` with a pseudonym for each piece of private data.
+
+    That is: e-mail and IP addresses, phone, card, account (IBAN) and US social
+    security numbers, dates, passwords with a digit, secrets of 16 characters
+    or more behind their name, bearer tokens, and keys with a known beginning.
 
     The same value gets the same pseudonym in every text under one ``key``.
-    Numbers that only look private (a card number with a wrong check digit, an
-    IP address beyond 255, 30 February) stay, as does all other text. So do
+    Numbers that only look private (a card number or IBAN with wrong check
+    digits, an IP address beyond 255, 30 February, a version number named as
+    such) stay, as does all other text. So do
     phone numbers that nothing tells from other numbers: digits in one run
     without a plus sign, and numbers without an area code; and dates without a
     year of four digits or without separators. Null stays null. The key becomes part of the query plan, so keep plans and event
     logs as safe as the key.
     """
     def replaced(found: Column) -> Column:
-        return (F.when(found.rlike("[:=]"), _secret(found, key))
+        return (F.when(found.rlike(f"^(?:{ADDRESS_6})$"), _address_6(found, key))
+                .when(found.rlike(f"[:=]|^[Bb]earer|^{KEY_STARTS}"), _secret(found, key))
                 .when(found.contains("@"), _email(found, key))
                 .when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(found, key))
+                .when(found.rlike(r"^[A-Z]{2}\d\d"), _account(found, key))
+                .when(found.rlike(r"^\d{3}-\d\d-\d{4}$"), _social(found, key))
                 .when(found.rlike(f"^(?:{DATE})$"), _date(found, key))
                 .when(found.rlike(f"^(?:{PHONE})$"), _phone(found, key))
                 .otherwise(_card(found, key)))
