@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropcast.functions import calendar as cal
@@ -30,6 +30,11 @@ CUMULATIVE_WINDOWS = (7, 14, 30, 60, 90, 120)
 CUMULATIVE_COLS = tuple(f"{m}_{n}" for m in REGIONAL_MEASURES for n in CUMULATIVE_WINDOWS)
 
 
+#: Measures whose gaps can be filled from other stations, and those that may be negative. A missing rain mostly means none.
+REPAIRED = ("temp_avg", "sunshine", "radiation")
+BELOW_ZERO = ("temp_avg", "temp_max", "temp_min")
+
+
 def split_station_dates(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Daily station rows with a parsed date ``d``, and the rows whose date does not parse."""
     parsed = raw.withColumn("d", cal.compact_date("obs_date"))
@@ -353,3 +358,36 @@ def dekad_weather_bank_wide(
         for n in windows:
             cols.append(agg(F.col(v).cast("double")).over(w.rowsBetween(-(n - 1), 0)).alias(f"{v}_{n}"))
     return rollup.select("region", "station", "dekad_label", "anchor_d", *cols)
+
+
+def estimate_from_other_stations(obs: DataFrame, measures: Sequence[str] = REPAIRED) -> DataFrame:
+    """For every station and day of its span, each measure as observed and as the other stations suggest it.
+
+    One struct per measure: ``observed`` (the mean of the day's distinct
+    values, null in a gap), ``estimate`` and ``n_stations``, the others with a
+    value that day. The estimate is the station's norm for the month of the
+    year plus what the others are above theirs on average, so a warm place
+    stays warm. An observed value has no part in its own estimate. Without a
+    norm there is none.
+    """
+    sets = obs.select(trimmed("station").alias("station"), "d", *measures).groupBy("station", "d").agg(
+        *(F.collect_set(m).alias(m) for m in measures))
+    mean = lambda held: F.try_divide(F.aggregate(held, F.lit(0.0), lambda a, b: a + b), F.size(held))
+    days = sets.select("station", "d", *(mean(F.col(m)).alias(m) for m in measures))
+    span = sets.groupBy("station").agg(F.sequence(F.min("d"), F.max("d")).alias("d")).select("station", F.explode("d").alias("d"))
+    of_month, of_day = Window.partitionBy("station", F.month("d")), Window.partitionBy("d")
+    summed = span.join(days, ["station", "d"], "left").select("*", *(
+        column for m in measures for column in (F.sum(m).over(of_month).alias(f"{m}_sum"), F.count(m).over(of_month).alias(f"{m}_n"))))
+    above = summed.withColumns({f"{m}_above": F.col(m) - F.col(f"{m}_sum") / F.col(f"{m}_n") for m in measures})
+
+    def estimated(m: str) -> Column:
+        own = F.when(F.col(m).isNotNull(), 1).otherwise(0)
+        norm = F.try_divide(F.col(f"{m}_sum") - F.coalesce(m, F.lit(0.0)), F.col(f"{m}_n") - own)
+        others = F.count(m).over(of_day) - own
+        higher = F.try_divide(F.sum(f"{m}_above").over(of_day) - F.coalesce(f"{m}_above", F.lit(0.0)), others)
+        value = norm + F.coalesce(higher, F.lit(0.0))
+        if m not in BELOW_ZERO:
+            value = F.when(value < 0, 0.0).otherwise(value)
+        return F.struct(F.col(m).alias("observed"), value.alias("estimate"), others.alias("n_stations")).alias(m)
+
+    return above.select("station", "d", *(estimated(m) for m in measures))

@@ -126,6 +126,24 @@ def cumulative_weather(spark: SparkSession, root: str) -> DataFrame:
     return job.write(wx.cumulative_weather(clean), "cumulative_weather")
 
 
+def weather_gap_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Each missing daily temperature, sunshine and radiation, estimated from the other stations.
+
+    Stored beside the result: the daily weather with its gaps filled. The mean
+    absolute error of such estimates for known values is reported per measure.
+    """
+    job = Job(spark, root, "weather_gap_repair")
+    both = job.write(wx.estimate_from_other_stations(job.table("weather_obs")), "estimates")
+    job.write(both.select("station", "d", *(
+        F.coalesce(f"{m}.observed", f"{m}.estimate").alias(m) for m in wx.REPAIRED)), "filled_weather")
+    errors = both.agg(*(F.avg(F.abs(F.col(f"{m}.observed") - F.col(f"{m}.estimate"))).alias(m) for m in wx.REPAIRED)).first()
+    job.report(mean_absolute_error=errors.asDict())
+    cells = F.inline(F.array(*(F.struct(
+        F.lit(m).alias("measure"), *(F.col(f"{m}.{c}") for c in ("observed", "estimate", "n_stations"))) for m in wx.REPAIRED)))
+    return both.select("station", "d", cells).filter(F.col("observed").isNull()).select(
+        "station", "d", "measure", F.col("estimate").alias("value"), "n_stations")
+
+
 def weather_null_count(spark: SparkSession, root: str) -> DataFrame:
     """Missing cells per column of the raw station-id feed."""
     return wx.null_cells(Job(spark, root, "weather_null_count").table("weather_obs"))
