@@ -19,6 +19,8 @@ from cropcast.operators.series import ordered
 
 GRID_LAGS = tuple(range(0, 13))
 CALENDAR_LAGS = tuple(range(0, 91))
+# Quotes that one task pairs with the weather: each meets thousands of windows and lags.
+QUOTES_PER_TASK = 2_000
 
 
 def lagged_weather(
@@ -39,8 +41,14 @@ def lagged_weather(
     on the small quote table and the bank join only fans out afterwards; a
     dekad the station did not report contributes no pair and shifts nothing.
     ``wanted`` picks quotes by their carried columns before anything fans out.
+
+    Quotes are few bytes but make thousands of pairs each, so series are dealt
+    out by their number of quotes, and stay together for what is worked out
+    per series afterwards. The weather goes to every task: it is that of the
+    few stations quotes are routed to.
     """
     w = ordered(keys, order)
+    quotes = quotes.repartition(1 + quotes.count() // QUOTES_PER_TASK, *keys)
     leads = F.array(*[
         F.struct(F.lit(L).alias("lag"), *((F.col(c) if L == 0 else F.lead(c, L).over(w)).alias(c) for c in carry))
         for L in lags
@@ -55,7 +63,7 @@ def lagged_weather(
     cells = bank.filter(F.col("station").isin(*stations_of(station_by_month))).select(
         "station", "dekad_label", "variable", "n", "value"
     )
-    return routed.join(cells, ["station", "dekad_label"], "inner").select(
+    return routed.join(F.broadcast(cells), ["station", "dekad_label"], "inner").select(
         *keys, "variable", "n", "value", F.explode("leads").alias("l")
     ).select(*keys, "variable", "n", "value", "l.*")
 
