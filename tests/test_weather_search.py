@@ -27,3 +27,9 @@ def test_pairs_of_many_series_are_made_by_many_tasks(tables):
     assert len(held) > 4
     assert sum(r.n for r in held) == 12
     assert pairs.count() == 12 * 12 * 2 * 2
+
+
+def test_a_series_is_correlated_where_its_pairs_are_made(tables):
+    grid = co.window_lag_grid(*tables, STATIONS, lags=(0, 1))
+    assert grid.select(F.spark_partition_id()).distinct().count() > 4
+    assert {(r.n_pairs, round(r["corr"], 9)) for r in grid.collect()} == {(12, 1.0), (11, 1.0)}
