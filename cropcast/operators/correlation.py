@@ -48,7 +48,7 @@ def lagged_weather(
     few stations quotes are routed to.
     """
     w = ordered(keys, order)
-    quotes = quotes.repartition(1 + quotes.count() // QUOTES_PER_TASK, *keys)
+    quotes = quotes.repartition(2 + quotes.count() // QUOTES_PER_TASK, *keys)
     leads = F.array(*[
         F.struct(F.lit(L).alias("lag"), *((F.col(c) if L == 0 else F.lead(c, L).over(w)).alias(c) for c in carry))
         for L in lags
